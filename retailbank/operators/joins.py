@@ -1,0 +1,23 @@
+"""Join helpers whose broadcast decisions rest on a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for broadcasting a key lookup (for example customer id
+# to customer key): about 25 bytes a row, so tens of megabytes at most.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The bound is measured with a count that stops after ``max_rows + 1``
+    rows, so the check costs little even on a large side.  Returns the
+    frame (hinted or not) and whether it will be broadcast; a side over the
+    bound is left to a shuffle join, where adaptive execution splits
+    skewed keys.
+    """
+    within = df.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(df) if within else df), within
