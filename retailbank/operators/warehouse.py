@@ -74,22 +74,23 @@ def dim_category(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schemas.DIM_CATEGORY)
 
 
-def first_extract(extracts: DataFrame) -> DataFrame:
-    """One row per ``customer_id``: its row from the earliest extract.
-
-    Later deliveries of a known customer change nothing.  When differing
-    rows share the earliest extract date, the smallest row (comparing
-    columns in order) is kept, so the choice is reproducible.  This is a
-    hash aggregate with map-side partial aggregation, so a customer that
-    repeats in many extracts costs no more than a distinct one.
+def first_extract(extracts: DataFrame, order_by: tuple[str, ...] = ("extract_date",)) -> DataFrame:
+    """One row per ``customer_id``: its first row in ``order_by`` order.
+
+    By default that is the row from the earliest extract, so later
+    deliveries of a known customer change nothing.  When differing rows
+    tie on ``order_by``, the smallest row (comparing the remaining columns
+    in order) is kept, so the choice is reproducible.  The aggregate keeps
+    one candidate per customer on each executor before shuffling, so a
+    customer that repeats in many extracts costs no more than a distinct one.
     """
-    rest = [c for c in extracts.columns if c not in ("customer_id", "extract_date")]
+    rest = [c for c in extracts.columns if c != "customer_id" and c not in order_by]
     return extracts.groupBy("customer_id").agg(
-        F.min(F.struct("extract_date", *rest)).alias("_first")
+        F.min(F.struct(*order_by, *rest)).alias("_first")
     ).select("customer_id", "_first.*")
 
 
-def customer_profile(extracts: DataFrame) -> DataFrame:
+def customer_profile(extracts: DataFrame, order_by: tuple[str, ...] = ("extract_date",)) -> DataFrame:
     """Customer dimension rows without the surrogate key.
 
     Columns keep their delivered values (no trimming or case changes);
@@ -98,7 +99,7 @@ def customer_profile(extracts: DataFrame) -> DataFrame:
     delivered credit tier is kept as delivered.  Email, phone, the last
     transaction amount and the extract date are dropped.
     """
-    first = first_extract(extracts)
+    first = first_extract(extracts, order_by)
     return first.select(
         "customer_id",
         "account_number",
