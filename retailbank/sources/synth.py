@@ -1,0 +1,74 @@
+"""Synthetic customer extracts of any size, generated on the cluster.
+
+Every value is drawn from a hash of ``(seed, customer id, column name)``,
+so a row does not depend on how the range is partitioned and the same
+seed always gives the same table.  The domains follow the bank's customer
+file: ages 18 to 85, scores 300 to 850 with the tier derived from the
+score, incomes that depend on the score, a mortgage for one customer in
+four, accounts opened within four years before ``as_of``.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from retailbank import schemas
+from retailbank.functions import labels
+
+# Value lists the generator chooses from.
+EMPLOYMENT_STATUSES = ["Employed", "Self-Employed", "Unemployed", "Retired", "Student"]
+ACCOUNT_TYPES = ["Checking", "Savings", "Money Market", "Certificate of Deposit"]
+FIRST_NAMES = ["Ada", "Bela", "Chen", "Dara", "Elif", "Femi", "Goran", "Hana", "Ines", "Jonas"]
+LAST_NAMES = ["Alder", "Brook", "Castell", "Dunmore", "Everly", "Fairholt", "Garrow", "Hale", "Ivers", "Jarrow"]
+
+
+def _draw(seed: int, column: str) -> Column:
+    """A non-negative 60-bit integer drawn from the seed, the row id and the column."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit(column)))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+
+
+def _uniform(seed: int, column: str, low: int, high: int) -> Column:
+    """A whole number from ``low`` to ``high`` inclusive."""
+    return (F.lit(low) + _draw(seed, column) % (high - low + 1)).cast("long")
+
+
+def _choice(seed: int, column: str, values: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (_draw(seed, column) % len(values) + 1).cast("int"))
+
+
+def synth_customers(
+    spark: SparkSession, as_of: _dt.date = schemas.DEFAULT_AS_OF, n: int = 5000, seed: int = 42
+) -> DataFrame:
+    """``n`` customers with ids 1 to ``n`` as one extract delivered on ``as_of``."""
+    first = _choice(seed, "first_name", FIRST_NAMES)
+    last = _choice(seed, "last_name", LAST_NAMES)
+    score = _uniform(seed, "credit_score", 300, 850).cast("int")
+    rich = _uniform(seed, "income_high", 25000, 220000)
+    modest = _uniform(seed, "income_low", 15000, 60000)
+    mortgage = F.when(_draw(seed, "has_mortgage") % 4 == 0, _uniform(seed, "mortgage", 50000, 450000)).otherwise(0)
+    return spark.range(1, n + 1).select(
+        F.col("id").alias("customer_id"),
+        F.concat(F.lit("ACCT"), F.lpad(F.col("id").cast("string"), 14, "0")).alias("account_number"),
+        F.concat_ws(" ", first, last).alias("customer_name"),
+        F.lower(F.concat(first, F.lit("."), last, F.lit("@example.com"))).alias("email"),
+        F.concat(F.lit("555-"), F.lpad(_uniform(seed, "phone", 0, 9999).cast("string"), 4, "0")).alias("phone"),
+        _uniform(seed, "age", 18, 85).cast("int").alias("age"),
+        _choice(seed, "employment_status", EMPLOYMENT_STATUSES).alias("employment_status"),
+        _choice(seed, "account_type", ACCOUNT_TYPES).alias("account_type"),
+        (_uniform(seed, "current_balance", -10000, 15000000) / 100).cast("decimal(12,2)").alias("current_balance"),
+        score.alias("credit_score"),
+        labels.credit_tier(score).alias("credit_tier"),
+        F.when(score > 500, rich).otherwise(modest).cast("decimal(12,2)").alias("annual_income"),
+        (_draw(seed, "has_active_loan") % 2 == 1).alias("has_active_loan"),
+        mortgage.cast("decimal(12,2)").alias("mortgage_balance"),
+        (_draw(seed, "overdraft_protection") % 2 == 1).alias("overdraft_protection"),
+        (_draw(seed, "is_online_banking_active") % 2 == 1).alias("is_online_banking_active"),
+        (_uniform(seed, "last_transaction_amount", 500, 120000) / 100).cast("decimal(12,2)").alias("last_transaction_amount"),
+        (_uniform(seed, "risk_score", 0, 100) / 100).cast("decimal(5,2)").alias("risk_score"),
+        F.date_sub(F.lit(as_of), _uniform(seed, "account_age", 0, 4 * 365).cast("int")).alias("account_created_date"),
+        F.lit(as_of).alias("extract_date"),
+    )
