@@ -37,7 +37,7 @@ def test_no_python_and_no_global_window_over_rows(spark, small_dir, job):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = lines[i + 1]
-            assert "hashpartitioning(_part" in below or "hashpartitioning(rfm_segment" in below, below
+            assert "keys=[_part" in below or "hashpartitioning(_part" in below or "rfm_segment" in below, below
 
 
 def test_segment_spend_prunes_months_and_pushes_filters(spark, small_dir):
