@@ -32,12 +32,14 @@ def test_no_python_and_no_global_window_over_rows(spark, small_dir, job):
     text = "\n".join(lines)
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     # A single-partition exchange may only feed the per-partition offset table of a
-    # global numbering, whose input is grouped by partition id, or a report's final
-    # total over at most a handful of label rows.
+    # global numbering, whose input is grouped by partition id, the final merge of a
+    # global aggregate (one partial row per task), or a report's final total over at
+    # most a handful of label rows.
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = lines[i + 1]
-            assert "keys=[_part" in below or "hashpartitioning(_part" in below or "rfm_segment" in below, below
+            partial_global = "HashAggregate(keys=[], functions=[partial_" in below
+            assert "keys=[_part" in below or "hashpartitioning(_part" in below or "rfm_segment" in below or partial_global, below
 
 
 def test_segment_spend_prunes_months_and_pushes_filters(spark, small_dir):
