@@ -63,30 +63,37 @@ def cohort_retention(
     with_cohort = months.withColumn(
         "cohort_month", F.min("activity_month").over(Window.partitionBy(key))
     )
-    sizes = (
-        with_cohort.filter(F.col("activity_month") == F.col("cohort_month"))
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("total_customers"))
-    )
     offset = (
         (F.year("activity_month") - F.year("cohort_month")) * 12
         + F.month("activity_month")
         - F.month("cohort_month")
     ).cast("int")
-    cells = (
+    grid = (
         with_cohort.filter(F.col("cohort_month").between(F.lit(first), F.lit(last)))
-        .filter(F.col("txn_count") >= min_txns)
         .withColumn("month_number", offset)
         .filter(F.col("month_number").between(0, max_month))
         .groupBy("cohort_month", "month_number")
-        .agg(F.count(F.lit(1)).alias("active_customers"))
+        .agg(
+            F.count(F.lit(1)).alias("_customers"),
+            F.count_if(F.col("txn_count") >= min_txns).alias("active_customers"),
+        )
+    )
+    # Every cohort customer has a row in month 0, so that cell's customer
+    # count is the cohort size.  The grid holds at most one row per cohort
+    # and offset, so this window is small whatever the input size.
+    size = F.max(F.when(F.col("month_number") == 0, F.col("_customers"))).over(
+        Window.partitionBy("cohort_month")
     )
-    return cells.join(sizes, "cohort_month").select(
-        "cohort_month",
-        "total_customers",
-        "month_number",
-        "active_customers",
-        exact.rounded_ratio(F.col("active_customers") * 100, F.col("total_customers"), 1)
-        .cast("decimal(4,1)")
-        .alias("retention_pct"),
+    return (
+        grid.withColumn("total_customers", size)
+        .filter(F.col("active_customers") > 0)
+        .select(
+            "cohort_month",
+            "total_customers",
+            "month_number",
+            "active_customers",
+            exact.rounded_ratio(F.col("active_customers") * 100, F.col("total_customers"), 1)
+            .cast("decimal(4,1)")
+            .alias("retention_pct"),
+        )
     )

@@ -47,10 +47,13 @@ def rfm_scores(metrics: DataFrame, key: str = "customer_id", buckets: int = 5) -
     is ``buckets + 1`` minus the bucket by days since the last spend
     ascending, so the most recent customers score highest.  Every order
     breaks ties by the customer key ascending.  The three metrics are
-    stacked into one column so a single range shuffle ranks all of them.
+    stacked into one column so a single range shuffle ranks all of them;
+    each stacked row carries the customer's metric columns, so the scores
+    are assembled without computing ``metrics`` a second time.
     """
+    carried = list(metrics.columns)
     stacked = metrics.select(
-        key,
+        *carried,
         F.explode(
             F.array(
                 F.struct(F.lit("r").alias("metric"), F.col("days_since_last_txn").cast("decimal(22,2)").alias("value")),
@@ -58,15 +61,21 @@ def rfm_scores(metrics: DataFrame, key: str = "customer_id", buckets: int = 5) -
                 F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("decimal(22,2)").alias("value")),
             )
         ).alias("_m"),
-    ).select(key, "_m.metric", "_m.value")
+    ).select(*carried, "_m.metric", "_m.value")
     bucketed = ntile_by_group(stacked, "metric", ["value", key], buckets, "bucket")
+    # The three rows of a customer hold the same metric columns; max picks that value.
     scores = bucketed.groupBy(key).agg(
+        *[F.max(c).alias(c) for c in carried if c != key],
         F.max(F.when(F.col("metric") == "r", buckets + 1 - F.col("bucket"))).cast("int").alias("r_score"),
         F.max(F.when(F.col("metric") == "f", F.col("bucket"))).cast("int").alias("f_score"),
         F.max(F.when(F.col("metric") == "m", F.col("bucket"))).cast("int").alias("m_score"),
     )
-    return metrics.join(scores, key).withColumn(
-        "rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
+    return scores.select(
+        *carried,
+        "r_score",
+        "f_score",
+        "m_score",
+        (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total"),
     )
 
 
