@@ -75,6 +75,31 @@ def churn_status_counts(churn: DataFrame) -> DataFrame:
     return churn.groupBy("churn_status").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def churn_by_cohort(
+    activity: DataFrame,
+    as_of: _dt.date = schemas.DEFAULT_AS_OF,
+    thresholds: tuple[int, int, int] = (30, 60, 90),
+) -> DataFrame:
+    """Transacting customers per first-transaction cohort and churn status.
+
+    ``activity`` is :func:`customer_activity`: the cohort is the month of
+    the first transaction and the status follows :func:`churn_flags` from
+    the last one, so both come from the same per-customer row and no join
+    is needed.  ``status_order`` runs 1 (Active) to 4 (Churned); a status
+    no cohort customer holds is absent.
+    """
+    days = calendar.days_between(F.col("last_txn_date"), F.lit(as_of))
+    order = F.array_position(F.array(*[F.lit(s) for s in schemas.CHURN_STATUSES]), F.col("churn_status"))
+    return (
+        activity.groupBy(
+            calendar.month_start(F.col("first_txn_date")).alias("cohort_month"),
+            labels.churn_status(days, thresholds).alias("churn_status"),
+        )
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .select("cohort_month", "churn_status", order.cast("int").alias("status_order"), "customers")
+    )
+
+
 def customer_tenure(
     activity: DataFrame, customers: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF, key: str = "customer_id"
 ) -> DataFrame:

@@ -98,14 +98,8 @@ def category_spend(
     )
 
 
-def segment_spend(
-    txns: DataFrame,
-    customers: DataFrame,
-    start: _dt.date = _dt.date(2025, 1, 1),
-    end: _dt.date = _dt.date(2025, 12, 31),
-    key: str = "customer_id",
-) -> DataFrame:
-    """Spend per customer income segment between ``start`` and ``end`` inclusive.
+def _spend_between(txns: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Spending rows dated ``start`` to ``end`` inclusive, pruned at the scan.
 
     The date range and the sign test reach the Parquet scan as pushed
     filters; when the rows carry the ``txn_month`` partition column, the
@@ -116,7 +110,22 @@ def segment_spend(
         rows = rows.filter(
             F.col("txn_month").between(F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month"))
         )
-    per_customer = rows.groupBy(key).agg(
+    return rows
+
+
+def segment_spend(
+    txns: DataFrame,
+    customers: DataFrame,
+    start: _dt.date = _dt.date(2025, 1, 1),
+    end: _dt.date = _dt.date(2025, 12, 31),
+    key: str = "customer_id",
+) -> DataFrame:
+    """Spend per customer income segment between ``start`` and ``end`` inclusive.
+
+    Rows are summed per customer before the segment is joined, so the join
+    is customer-sized.
+    """
+    per_customer = _spend_between(txns, start, end).groupBy(key).agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(-F.col("amount")).alias("_spend")
     )
     return (
@@ -129,6 +138,35 @@ def segment_spend(
     )
 
 
+def segment_spend_monthly(
+    txns: DataFrame,
+    customers: DataFrame,
+    start: _dt.date = _dt.date(2025, 1, 1),
+    end: _dt.date = _dt.date(2025, 12, 31),
+    key: str = "customer_id",
+) -> DataFrame:
+    """Segment spend broken down by calendar month of the transaction date.
+
+    Same rows as :func:`segment_spend`; rows are summed per customer-month
+    before the segment is joined, and a month or segment without spending
+    is absent.  Summing a segment's rows over the months gives
+    :func:`segment_spend`.
+    """
+    per_customer = (
+        _spend_between(txns, start, end)
+        .groupBy(key, calendar.month_start(F.col("txn_date")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum(-F.col("amount")).alias("_spend"))
+    )
+    return (
+        per_customer.join(customers.select(key, "segment"), key)
+        .groupBy("month", "segment")
+        .agg(
+            F.sum("_rows").cast("long").alias("transactions"),
+            F.sum("_spend").cast("decimal(22,2)").alias("total_spend"),
+        )
+    )
+
+
 def approx_monthly_active_customers(
     txns: DataFrame,
     customers: DataFrame,

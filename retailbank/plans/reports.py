@@ -159,6 +159,25 @@ def run_segment_spend(
     return spending.segment_spend(txns, customers, start, end).orderBy(F.desc("total_spend"), "segment")
 
 
+def run_segment_spend_monthly(
+    spark: SparkSession,
+    folder: str,
+    start: _dt.date = _dt.date(2025, 1, 1),
+    end: _dt.date = _dt.date(2025, 12, 31),
+) -> DataFrame:
+    """Spend per calendar month and income segment within a date range."""
+    txns, customers = report_inputs(spark, folder)
+    return spending.segment_spend_monthly(txns, customers, start, end).orderBy("month", "segment")
+
+
+def run_churn_by_cohort(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Customers per first-transaction cohort and churn status, in risk order."""
+    txns, customers = report_inputs(spark, folder)
+    return lifecycle.churn_by_cohort(lifecycle.customer_activity(txns, customers), as_of).orderBy(
+        "cohort_month", "status_order"
+    )
+
+
 def run_approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions and estimated distinct customers per month."""
     txns, customers = report_inputs(spark, folder)

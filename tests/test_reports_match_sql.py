@@ -30,6 +30,8 @@ JOBS = {
     "monthly_trends": reports.run_monthly_trends,
     "category_spend": reports.run_category_spend,
     "segment_spend": reports.run_segment_spend,
+    "segment_spend_monthly": reports.run_segment_spend_monthly,
+    "churn_by_cohort": reports.run_churn_by_cohort,
     "credit_tier": reports.run_credit_tier,
     "income_segment": reports.run_income_segment,
     "missing_values": reports.run_missing_values,

@@ -85,3 +85,56 @@ def test_approx_active_customers_within_five_percent(spark):
     for month, r in got.items():
         assert r["total_transactions"] == 30000
         assert abs(r["active_customers"] - exact[month]) <= 0.05 * exact[month]
+
+
+def test_monthly_segment_spend_adds_up_to_segment_spend(spark):
+    rows = [
+        (1, dt.date(2025, 1, 1), "Fees", Decimal("-2.50")),
+        (1, dt.date(2025, 1, 31), "Dining", Decimal("-1.25")),
+        (1, dt.date(2025, 2, 1), "Dining", Decimal("-4.00")),
+        (2, dt.date(2025, 2, 14), "Travel", Decimal("-10.00")),
+        (2, dt.date(2025, 2, 15), "Payroll", Decimal("500.00")),
+        (2, dt.date(2024, 12, 31), "Travel", Decimal("-99.00")),
+        (3, dt.date(2025, 3, 3), "Fees", Decimal("-1.00")),
+    ]
+    txns = _txns(spark, rows)
+    customers = spark.createDataFrame([(1, "Affluent"), (2, "Mass Market")], CUSTOMERS)
+    monthly = spending.segment_spend_monthly(txns, customers)
+    got = {(r["month"], r["segment"]): (r["transactions"], r["total_spend"]) for r in monthly.collect()}
+    assert got == {
+        (dt.date(2025, 1, 1), "Affluent"): (2, Decimal("3.75")),
+        (dt.date(2025, 2, 1), "Affluent"): (1, Decimal("4.00")),
+        (dt.date(2025, 2, 1), "Mass Market"): (1, Decimal("10.00")),
+    }
+    rolled = monthly.groupBy("segment").agg(F.sum("transactions").alias("t"), F.sum("total_spend").alias("s"))
+    whole = spending.segment_spend(txns, customers)
+    assert sorted(tuple(r) for r in rolled.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_churn_by_cohort_splits_the_status_counts(spark):
+    rows = [
+        (1, dt.date(2026, 1, 5), "Fees", Decimal("-1.00")),
+        (1, dt.date(2026, 6, 29), "Payroll", Decimal("9.00")),
+        (2, dt.date(2026, 1, 20), "Fees", Decimal("0.00")),
+        (3, dt.date(2025, 11, 2), "Dining", Decimal("-3.00")),
+        (3, dt.date(2026, 4, 30), "Dining", Decimal("-3.00")),
+        (4, dt.date(2026, 5, 20), "Dining", Decimal("-3.00")),
+    ]
+    txns = _txns(spark, rows)
+    customers = spark.createDataFrame(
+        [(i, "n", "A", "Good", Decimal("1")) for i in (1, 2, 3, 4)],
+        "customer_id long, customer_name string, segment string, credit_tier string, annual_income decimal(12,2)",
+    )
+    activity = lifecycle.customer_activity(txns, customers)
+    got = sorted(tuple(r) for r in lifecycle.churn_by_cohort(activity, dt.date(2026, 6, 30)).collect())
+    assert got == [
+        (dt.date(2025, 11, 1), "At Risk", 3, 1),
+        (dt.date(2026, 1, 1), "Active", 1, 1),
+        (dt.date(2026, 1, 1), "Churned", 4, 1),
+        (dt.date(2026, 5, 1), "Slipping", 2, 1),
+    ]
+    counts = lifecycle.churn_status_counts(lifecycle.churn_flags(activity, customers, dt.date(2026, 6, 30)))
+    rolled = lifecycle.churn_by_cohort(activity, dt.date(2026, 6, 30)).groupBy("churn_status").agg(
+        F.sum("customers").alias("customers")
+    )
+    assert sorted(tuple(r) for r in rolled.collect()) == sorted(tuple(r) for r in counts.collect())
