@@ -17,6 +17,9 @@ from retailbank import schemas
 from retailbank.functions import calendar, exact, labels
 from retailbank.operators.ranking import ntile_by_group
 
+# Segment shown for a customer with no spending row up to a reporting day.
+UNSCORED = "Unscored"
+
 
 def rfm_metrics(
     txns: DataFrame, customers: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF, key: str = "customer_id"
@@ -115,3 +118,43 @@ def rfm_summary(scores: DataFrame) -> DataFrame:
         "customers",
         exact.rounded_ratio(F.col("customers") * 100, total, 1).cast("decimal(4,1)").alias("pct"),
     )
+
+
+def segments_at(
+    txns: DataFrame, customers: DataFrame, as_of: _dt.date, key: str = "customer_id"
+) -> DataFrame:
+    """RFM segment of each customer scored over the rows dated up to ``as_of``.
+
+    Only transactions known at the reporting day count, so the result is
+    what :func:`rfm_scores` would have said on that day.
+    """
+    known = txns.filter(F.col("txn_date") <= F.lit(as_of))
+    scores = rfm_scores(rfm_metrics(known, customers, as_of, key), key)
+    return scores.select(key, labels.rfm_segment(F.col("rfm_total"), F.col("r_score")).alias("rfm_segment"))
+
+
+def rfm_segment_migration(
+    txns: DataFrame,
+    customers: DataFrame,
+    earlier: _dt.date,
+    later: _dt.date,
+    key: str = "customer_id",
+) -> DataFrame:
+    """Customers per pair of RFM segments at two reporting days.
+
+    Each day is scored separately over its own known rows (equal-count
+    quintiles among the customers scored that day).  A customer scored on
+    only one of the days has ``Unscored`` on the other; customers scored on
+    neither are absent.  Both sides are one row per customer, so the outer
+    join between them is customer-sized.
+    """
+    before = segments_at(txns, customers, earlier, key).withColumnRenamed("rfm_segment", "_from")
+    after = segments_at(txns, customers, later, key).withColumnRenamed("rfm_segment", "_to")
+    return (
+        before.join(after, key, "full_outer")
+        .groupBy(
+            F.coalesce(F.col("_from"), F.lit(UNSCORED)).alias("from_segment"),
+            F.coalesce(F.col("_to"), F.lit(UNSCORED)).alias("to_segment"),
+        )
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )

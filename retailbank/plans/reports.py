@@ -100,6 +100,17 @@ def run_rfm_summary(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -
     return rfm.rfm_summary(scores).orderBy(F.desc("customers"), "rfm_segment")
 
 
+def run_rfm_segment_migration(
+    spark: SparkSession,
+    folder: str,
+    earlier: _dt.date = _dt.date(2026, 5, 31),
+    later: _dt.date = AS_OF,
+) -> DataFrame:
+    """Customers per pair of RFM segments a month apart (earlier day, then later day)."""
+    txns, customers = report_inputs(spark, folder)
+    return rfm.rfm_segment_migration(txns, customers, earlier, later).orderBy("from_segment", "to_segment")
+
+
 def run_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """First-transaction month of each transacting customer."""
     txns, customers = report_inputs(spark, folder)

@@ -22,6 +22,7 @@ JOBS = {
     "rfm_scores": reports.run_rfm_scores,
     "rfm_segments": reports.run_rfm_segments,
     "rfm_summary": reports.run_rfm_summary,
+    "rfm_segment_migration": reports.run_rfm_segment_migration,
     "customer_cohorts": reports.run_customer_cohorts,
     "cohort_sizes": reports.run_cohort_sizes,
     "monthly_activity": reports.run_monthly_activity,

@@ -138,3 +138,21 @@ def test_churn_by_cohort_splits_the_status_counts(spark):
         F.sum("customers").alias("customers")
     )
     assert sorted(tuple(r) for r in rolled.collect()) == sorted(tuple(r) for r in counts.collect())
+
+
+def test_segment_migration_marks_customers_unscored_before_their_first_spend(spark):
+    rows = [
+        (1, dt.date(2026, 5, 30), "Dining", Decimal("-5.00")),
+        (1, dt.date(2026, 6, 29), "Dining", Decimal("-5.00")),
+        (2, dt.date(2026, 6, 10), "Travel", Decimal("-50.00")),
+        (3, dt.date(2026, 5, 1), "Payroll", Decimal("100.00")),
+        (4, dt.date(2026, 7, 2), "Fees", Decimal("-1.00")),
+    ]
+    txns = _txns(spark, rows)
+    customers = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "customer_id long")
+    got = sorted(
+        tuple(r) for r in rfm.rfm_segment_migration(txns, customers, dt.date(2026, 5, 31), dt.date(2026, 6, 30)).collect()
+    )
+    # Day one scores customer 1 alone (bucket 1 of 5 everywhere: R 5, F 1, M 1, total 7).
+    # Day two ranks customers 1 and 2: 1 is more recent and more frequent, 2 spent more.
+    assert got == [("Potential Loyalists", "Potential Loyalists", 1), ("Unscored", "Potential Loyalists", 1)]
