@@ -25,7 +25,8 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [reports.run_churn_flags, reports.run_rfm_segments, reports.run_monthly_trends, reports.run_cohort_retention,
-     reports.run_numeric_summary, reports.run_segment_spend, reports.run_category_spend, reports.run_cross_sell],
+     reports.run_numeric_summary, reports.run_segment_spend, reports.run_category_spend, reports.run_cross_sell,
+     reports.run_segment_spend_monthly, reports.run_churn_by_cohort, reports.run_rfm_segment_migration],
 )
 def test_no_python_and_no_global_window_over_rows(spark, small_dir, job):
     lines = plan_text(job(spark, small_dir)).splitlines()
