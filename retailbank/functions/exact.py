@@ -1,7 +1,7 @@
 """Exact money arithmetic and rounded ratios.
 
-Money is summed as ``decimal`` and, where a mean or a share has to be
-rounded, the ratio is computed on integers so the rounding is exactly half
+Money is summed exactly, as whole cents, and where a mean or a share has
+to be rounded, the ratio is computed on integers so the rounding is exactly half
 away from zero.  Spark's decimal ``avg`` and ``/`` round to six places
 first, which can round a second time in the wrong direction (an exact
 1.004999... becomes 1.005000 and then 1.01).
@@ -23,6 +23,19 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
+def cents_sum(amount: Column) -> Column:
+    """Exact sum of two-place amounts, as whole cents (bigint).
+
+    Summing 64-bit integers keeps a row-level aggregate on Spark's
+    fixed-width fast path; a decimal sum widens past 18 digits and pays for
+    arbitrary-precision arithmetic on every row.  A bigint holds about
+    9.2e16 currency units, far beyond any total here, and under ANSI mode
+    an overflow fails the query instead of wrapping.  Null amounts are
+    skipped; the sum is null when every amount is null.
+    """
+    return F.sum(cents(amount))
+
+
 def rounded_ratio(num: Column, den: Column, scale: int) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places.
 

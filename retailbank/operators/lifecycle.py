@@ -34,7 +34,7 @@ def customer_activity(txns: DataFrame, customers: DataFrame, key: str = "custome
         F.min("txn_date").alias("first_txn_date"),
         F.max("txn_date").alias("last_txn_date"),
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(F.when(F.col("amount") < 0, -F.col("amount"))).cast("decimal(22,2)").alias("total_spend"),
+        exact.to_money(exact.cents_sum(F.when(F.col("amount") < 0, -F.col("amount")))).alias("total_spend"),
     )
     return activity.join(customers.select(key), key, "left_semi")
 

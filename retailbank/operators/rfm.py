@@ -32,7 +32,7 @@ def rfm_metrics(
     spending = txns.filter(F.col("amount") < 0).groupBy(key).agg(
         F.max("txn_date").alias("last_txn_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(-F.col("amount")).cast("decimal(22,2)").alias("monetary"),
+        exact.to_money(exact.cents_sum(-F.col("amount"))).alias("monetary"),
     )
     return spending.join(customers.select(key), key, "left_semi").select(
         key,

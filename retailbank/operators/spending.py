@@ -3,8 +3,8 @@
 Amounts follow one sign rule: below zero is spend, above zero is income,
 zero is neither but still counts as a transaction.  The category group
 plays no part, so negative transfers and cash withdrawals are spend.
-Sums are exact decimals; means are rounded half away from zero from whole
-cents.
+Sums are exact: rows are summed as whole cents and shown as decimals;
+means are rounded half away from zero from whole cents.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ def _income():
     return F.col("amount") > 0
 
 
-def _mean_amount(total: str, count: str):
-    return exact.to_money(exact.rounded_ratio(exact.cents(F.col(total)), F.col(count), 0), 12)
+def _mean_amount(total_cents: str, count: str):
+    return exact.to_money(exact.rounded_ratio(F.col(total_cents), F.col(count), 0), 12)
 
 
 def monthly_trends(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -43,16 +43,16 @@ def monthly_trends(txns: DataFrame, customers: DataFrame, key: str = "customer_i
     per_customer = txns.groupBy(calendar.month_start(F.col("txn_date")).alias("month"), key).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(_spend()).alias("_spend_rows"),
-        F.sum(F.when(_spend(), -F.col("amount"))).alias("_spend"),
+        exact.cents_sum(F.when(_spend(), -F.col("amount"))).alias("_spend"),
         F.count_if(_income()).alias("_income_rows"),
-        F.sum(F.when(_income(), F.col("amount"))).alias("_income"),
+        exact.cents_sum(F.when(_income(), F.col("amount"))).alias("_income"),
     )
     known = per_customer.join(customers.select(key), key, "left_semi")
     monthly = known.groupBy("month").agg(
         F.sum("_rows").cast("long").alias("total_transactions"),
         F.count(F.lit(1)).alias("active_customers"),
-        F.sum("_spend").cast("decimal(22,2)").alias("total_spend"),
-        F.sum("_income").cast("decimal(22,2)").alias("total_income_received"),
+        F.sum("_spend").alias("_spend_cents"),
+        F.sum("_income").alias("_income_cents"),
         F.sum("_spend_rows").cast("long").alias("spending_transactions"),
         F.sum("_income_rows").cast("long").alias("income_transactions"),
     )
@@ -60,9 +60,9 @@ def monthly_trends(txns: DataFrame, customers: DataFrame, key: str = "customer_i
         "month",
         "total_transactions",
         "active_customers",
-        "total_spend",
-        _mean_amount("total_spend", "spending_transactions").alias("avg_transaction_size"),
-        "total_income_received",
+        exact.to_money(F.col("_spend_cents")).alias("total_spend"),
+        _mean_amount("_spend_cents", "spending_transactions").alias("avg_transaction_size"),
+        exact.to_money(F.col("_income_cents")).alias("total_income_received"),
         "spending_transactions",
         "income_transactions",
     )
@@ -79,12 +79,12 @@ def category_spend(
     """
     by = "category_key" if "category_key" in txns.columns else "category"
     per_customer = txns.filter(_spend()).groupBy(by, key).agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum(-F.col("amount")).alias("_spend")
+        F.count(F.lit(1)).alias("_rows"), exact.cents_sum(-F.col("amount")).alias("_spend")
     )
     known = per_customer.join(customers.select(key), key, "left_semi")
     totals = known.groupBy(by).agg(
         F.sum("_rows").cast("long").alias("transactions"),
-        F.sum("_spend").cast("decimal(22,2)").alias("total_spend"),
+        F.sum("_spend").alias("_spend_cents"),
     )
     dim = categories.select("category_key", "category_name", "category_group")
     if by == "category":
@@ -93,8 +93,8 @@ def category_spend(
         "category_name",
         "category_group",
         "transactions",
-        "total_spend",
-        _mean_amount("total_spend", "transactions").alias("avg_spend"),
+        exact.to_money(F.col("_spend_cents")).alias("total_spend"),
+        _mean_amount("_spend_cents", "transactions").alias("avg_spend"),
     )
 
 
@@ -126,14 +126,14 @@ def segment_spend(
     is customer-sized.
     """
     per_customer = _spend_between(txns, start, end).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum(-F.col("amount")).alias("_spend")
+        F.count(F.lit(1)).alias("_rows"), exact.cents_sum(-F.col("amount")).alias("_spend")
     )
     return (
         per_customer.join(customers.select(key, "segment"), key)
         .groupBy("segment")
         .agg(
             F.sum("_rows").cast("long").alias("transactions"),
-            F.sum("_spend").cast("decimal(22,2)").alias("total_spend"),
+            exact.to_money(F.sum("_spend")).alias("total_spend"),
         )
     )
 
@@ -155,14 +155,14 @@ def segment_spend_monthly(
     per_customer = (
         _spend_between(txns, start, end)
         .groupBy(key, calendar.month_start(F.col("txn_date")).alias("month"))
-        .agg(F.count(F.lit(1)).alias("_rows"), F.sum(-F.col("amount")).alias("_spend"))
+        .agg(F.count(F.lit(1)).alias("_rows"), exact.cents_sum(-F.col("amount")).alias("_spend"))
     )
     return (
         per_customer.join(customers.select(key, "segment"), key)
         .groupBy("month", "segment")
         .agg(
             F.sum("_rows").cast("long").alias("transactions"),
-            F.sum("_spend").cast("decimal(22,2)").alias("total_spend"),
+            exact.to_money(F.sum("_spend")).alias("total_spend"),
         )
     )
 
