@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailbank.functions import calendar, exact
+from retailbank.operators import summary
 
 
 def customer_cohorts(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -30,10 +31,7 @@ def cohort_sizes(cohorts: DataFrame) -> DataFrame:
 
 def customer_months(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Transaction count of every customer-month with at least one transaction."""
-    per_month = txns.groupBy(key, calendar.month_start(F.col("txn_date")).alias("activity_month")).agg(
-        F.count(F.lit(1)).alias("txn_count")
-    )
-    return per_month.join(customers.select(key), key, "left_semi")
+    return summary.months_from_summary(summary.customer_month_summary(txns, customers, key), key)
 
 
 def monthly_activity(months: DataFrame, min_txns: int = 1) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailbank.functions import calendar, exact
+from retailbank.operators import summary
 from retailbank.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 
@@ -34,27 +35,27 @@ def _mean_amount(total_cents: str, count: str):
 def monthly_trends(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Per calendar month: volume, distinct customers, spend, mean spend and income.
 
-    Rows are first summed per customer-month, which is also the grain the
-    distinct-customer count needs; the customer check then joins
-    customer-month rows, and a second aggregate rolls them up to months.
+    Rows are first summed per customer-month (the customer-month summary),
+    which is also the grain the distinct-customer count needs; the
+    customer check is applied at that grain, and a second aggregate rolls
+    the rows up to months.
+    """
+    return monthly_trends_from_summary(summary.customer_month_summary(txns, customers, key))
+
+
+def monthly_trends_from_summary(customer_months: DataFrame) -> DataFrame:
+    """Monthly trends rolled up from a customer-month summary.
+
     Sums and the mean are null and counts 0 when no row qualifies.  Months
     without transactions are absent.
     """
-    per_customer = txns.groupBy(calendar.month_start(F.col("txn_date")).alias("month"), key).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(_spend()).alias("_spend_rows"),
-        exact.cents_sum(F.when(_spend(), -F.col("amount"))).alias("_spend"),
-        F.count_if(_income()).alias("_income_rows"),
-        exact.cents_sum(F.when(_income(), F.col("amount"))).alias("_income"),
-    )
-    known = per_customer.join(customers.select(key), key, "left_semi")
-    monthly = known.groupBy("month").agg(
-        F.sum("_rows").cast("long").alias("total_transactions"),
+    monthly = customer_months.groupBy("month").agg(
+        F.sum("txn_count").cast("long").alias("total_transactions"),
         F.count(F.lit(1)).alias("active_customers"),
-        F.sum("_spend").alias("_spend_cents"),
-        F.sum("_income").alias("_income_cents"),
-        F.sum("_spend_rows").cast("long").alias("spending_transactions"),
-        F.sum("_income_rows").cast("long").alias("income_transactions"),
+        F.sum("spend_cents").alias("_spend_cents"),
+        F.sum("income_cents").alias("_income_cents"),
+        F.sum("spend_rows").cast("long").alias("spending_transactions"),
+        F.sum("income_rows").cast("long").alias("income_transactions"),
     )
     return monthly.select(
         "month",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailbank import schemas
-from retailbank.operators import cohorts, lifecycle, profiling, rfm, spending, warehouse
+from retailbank.operators import cohorts, lifecycle, profiling, rfm, spending, summary, warehouse
 from retailbank.plans import load
 from retailbank.plans.reports import (
     AS_OF,
@@ -22,7 +22,7 @@ from retailbank.plans.reports import (
     VALUE_COUNT_COLUMNS,
     report_inputs,
 )
-from retailbank.session import scratch_path
+from retailbank.session import pin, scratch_path
 from retailbank.sources import tables
 from retailbank.sources import warehouse_store as store
 
@@ -32,14 +32,19 @@ _RUN_SUMMARY = "step string, name string, status string, rows bigint, location s
 def reports_for_day(
     txns: DataFrame, customers: DataFrame, categories: DataFrame, as_of: _dt.date, key: str
 ) -> dict[str, DataFrame]:
-    """The seven reports of one reporting day, as lazy DataFrames.
+    """The seven reports of one reporting day, derived from one scan of ``txns``.
 
     Works on raw feed rows (``key="customer_id"``) or on warehouse facts
     (``key="customer_key"``, with ``customers`` the customer dimension).
+    The customer-month summary is computed and pinned here, once; every
+    report then rolls it up, so the transactions are read a single time
+    however many reports share them.  The RFM ranking is pinned here too;
+    the returned DataFrames are otherwise lazy.
     """
-    activity = lifecycle.customer_activity(txns, customers, key)
-    scores = rfm.rfm_scores(rfm.rfm_metrics(txns, customers, as_of, key), key)
-    months = cohorts.customer_months(txns, customers, key)
+    months_summary = pin(summary.customer_month_summary(txns, customers, key))
+    activity = summary.activity_from_summary(months_summary, key)
+    scores = rfm.rfm_scores(summary.rfm_metrics_from_summary(months_summary, as_of, key), key)
+    months = summary.months_from_summary(months_summary, key)
     return {
         "rfm_segments": rfm.rfm_segments(scores, customers, key),
         "rfm_summary": rfm.rfm_summary(scores),
@@ -47,7 +52,7 @@ def reports_for_day(
         "cohort_retention_strict": cohorts.cohort_retention(months, min_txns=3, key=key),
         "churn_flags": lifecycle.churn_flags(activity, customers, as_of, key),
         "cross_sell": lifecycle.cross_sell(activity, customers, as_of, key),
-        "monthly_trends": spending.monthly_trends(txns, customers, key),
+        "monthly_trends": spending.monthly_trends_from_summary(months_summary),
     }
 
 
