@@ -74,7 +74,7 @@ def reporting_run(
     """
     loaded = load.load_warehouse(spark, extracts, feed, root, feed_is_scan=feed_is_scan).collect()
     accepted = all(r["rows_written"] == r["rows_built"] for r in loaded)
-    summary = [
+    written = [
         ("load", r["table_name"], "written" if accepted else "rejected", r["rows_written"], root) for r in loaded
     ]
     if accepted:
@@ -90,8 +90,8 @@ def reporting_run(
         target = f"{out.rstrip('/')}/{name}/as_of={as_of.isoformat()}"
         df.write.mode("overwrite").parquet(target)
         rows = spark.read.parquet(target).count()
-        summary.append(("report", name, f"from {source}", rows, target))
-    return spark.createDataFrame(summary, _RUN_SUMMARY)
+        written.append(("report", name, f"from {source}", rows, target))
+    return spark.createDataFrame(written, _RUN_SUMMARY)
 
 
 def run_reporting_run(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -142,14 +142,20 @@ def run_report_views(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF)
 def eda_profile_run(
     spark: SparkSession, extracts: DataFrame, feed: DataFrame, out: str, as_of: _dt.date = AS_OF
 ) -> DataFrame:
-    """The profiling job: profiles of customers, transactions and reports, written under ``out``."""
+    """The profiling job: profiles of customers, transactions and reports, written under ``out``.
+
+    The reports it profiles come from one pinned customer-month summary,
+    as in :func:`reports_for_day`, so the churn report feeding three
+    profiles does not re-read the transactions each time.
+    """
     txns, customers = warehouse.categorised(feed), warehouse.customer_profile(extracts)
     dim = warehouse.with_customer_keys(customers)
-    activity = lifecycle.customer_activity(txns, customers)
+    months_summary = pin(summary.customer_month_summary(txns, customers))
+    activity = summary.activity_from_summary(months_summary)
     churn = lifecycle.churn_flags(activity, customers, as_of)
-    scores = rfm.rfm_scores(rfm.rfm_metrics(txns, customers, as_of))
+    scores = rfm.rfm_scores(summary.rfm_metrics_from_summary(months_summary, as_of))
     segments = rfm.rfm_segments(scores, customers)
-    trends = spending.monthly_trends(txns, customers)
+    trends = spending.monthly_trends_from_summary(months_summary)
     profiles = {
         "table_profile": profiling.table_profile(
             [("dim_customer", dim), ("fact_transaction", txns), ("rfm_segments", segments), ("churn_flags", churn)]
@@ -165,12 +171,12 @@ def eda_profile_run(
         "monthly_trends": trends,
         "category_spend": spending.category_spend(txns, customers, warehouse.dim_category(spark)),
     }
-    summary = []
+    written = []
     for name, df in profiles.items():
         target = f"{out.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(target)
-        summary.append(("profile", name, "written", spark.read.parquet(target).count(), target))
-    return spark.createDataFrame(summary, _RUN_SUMMARY)
+        written.append(("profile", name, "written", spark.read.parquet(target).count(), target))
+    return spark.createDataFrame(written, _RUN_SUMMARY)
 
 
 def run_eda_profile_run(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:

@@ -60,3 +60,21 @@ def test_day_reports_over_warehouse_keys(spark, small_dir):
             "monthly_trends": spending.monthly_trends(fact, dim, "customer_key"),
         },
     )
+
+
+def test_profiling_run_reports_equal_single_reports(spark, small_dir):
+    import tempfile
+
+    from retailbank.sources import tables
+
+    out = tempfile.mkdtemp(prefix="profiles-")
+    written = runs.eda_profile_run(
+        spark, tables.customer_extracts(spark, small_dir), tables.transaction_feed(spark, small_dir), out, AS_OF
+    )
+    assert {r["status"] for r in written.collect()} == {"written"}
+    for name, single in {
+        "monthly_trends": reports.run_monthly_trends(spark, small_dir),
+        "credit_by_churn": reports.run_credit_by_churn(spark, small_dir),
+    }.items():
+        got = spark.read.parquet(f"{out}/{name}").select(*single.columns)
+        assert rows_of(got.collect()) == rows_of(single.collect()), name
