@@ -22,11 +22,16 @@ from retailbank.session import pin
 _POSITION_MASK = (1 << 33) - 1
 
 
-def _with_partition_offsets(pinned: DataFrame, name: str, start: int) -> DataFrame:
-    """Number the rows of a pinned frame in partition order, then row order."""
-    tagged = pinned.withColumn("_part", F.spark_partition_id()).withColumn(
+def _tag_positions(pinned: DataFrame) -> DataFrame:
+    """Add each row's partition (``_part``) and position inside it (``_pos``)."""
+    return pinned.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))
     )
+
+
+def _with_partition_offsets(pinned: DataFrame, name: str, start: int) -> DataFrame:
+    """Number the rows of a pinned frame in partition order, then row order."""
+    tagged = _tag_positions(pinned)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a global window here is bounded by the partition count.
     offsets = counts.select(
@@ -96,16 +101,32 @@ def ntile_by_group(
     """Equal-count buckets of rows within each value of ``group``.
 
     Equivalent to ``ntile(buckets) over (partition by group order by ...)``
-    but distributed: one global numbering over ``(group, *order_by)``, then
-    each group's first number and size (one row per group) turn global
-    numbers into zero-based ranks within the group.
+    but distributed: the rows are range-partitioned and sorted on
+    ``(group, *order_by)`` and pinned, so each group occupies a run of
+    consecutive rows across one or more partitions.  One pass counts the
+    rows and finds the first position of every group in every partition;
+    that table has at most one row per partition plus one per group, and
+    gives each row its zero-based rank within its group.  ``group`` must
+    not be null and should have few values, since the table is broadcast.
     """
-    numbered = ordered_row_numbers(df, [group, *order_by], name="_global", start=0)
-    groups = numbered.groupBy(group).agg(
-        F.min("_global").alias("_first"), F.count(F.lit(1)).alias("_n")
+    cols = [group, *order_by]
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    tagged = _tag_positions(pin(ranged))
+    cells = tagged.groupBy("_part", group).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_start")
+    )
+    # Windows over the per-partition-and-group table, never over the rows.
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = cells.select(
+        "_part",
+        group,
+        "_start",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(group)).alias("_n"),
     )
+    rank0 = F.col("_before") + F.col("_pos") - F.col("_start")
     return (
-        numbered.join(F.broadcast(groups), group)
-        .withColumn(name, equal_count_bucket(F.col("_global") - F.col("_first"), F.col("_n"), buckets))
-        .drop("_global", "_first", "_n")
+        tagged.join(F.broadcast(placed), ["_part", group])
+        .withColumn(name, equal_count_bucket(rank0, F.col("_n"), buckets))
+        .drop("_part", "_pos", "_start", "_before", "_n")
     )

@@ -35,6 +35,28 @@ def test_buckets_equal_native_ntile_with_ties(spark):
     assert all(max(c) - min(c) <= 1 for c in by_group.values()) and sizes
 
 
+def test_hot_group_spread_over_many_partitions(spark):
+    rng = random.Random(5)
+    # One group holds most rows; the others are small, one of them a single row.
+    rows = [(i, "hot", rng.randint(0, 40)) for i in range(1, 3001)]
+    rows += [(i, "warm", rng.randint(0, 3)) for i in range(3001, 3101)]
+    rows += [(3101, "lone", 7)]
+    df = spark.createDataFrame(rows, "id long, g string, v int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = df.repartitionByRange("g", "v", "id")
+        assert ranged.rdd.getNumPartitions() > 4
+        ours = ntile_by_group(df, "g", ["v", "id"], 7, "bucket").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    native = {
+        r["id"]: r["native"]
+        for r in df.withColumn("native", F.ntile(7).over(Window.partitionBy("g").orderBy("v", "id"))).collect()
+    }
+    assert len(ours) == len(rows)
+    assert all(r["bucket"] == native[r["id"]] for r in ours)
+
+
 def test_seven_equal_values_split_in_key_order(spark):
     df = spark.createDataFrame([(i, "f", 3) for i in range(1, 8)], "id long, g string, v int")
     got = ntile_by_group(df, "g", ["v", "id"], 5, "b").orderBy("id").collect()
