@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailbank.operators.ranking import ordered_row_numbers
+from retailbank.operators.ranking import ranks_within_groups
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -93,15 +93,14 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
 
     With sorted values x0..x(n-1), quantile p sits at position (n - 1) * p
     between its two neighbours (the rule pandas and NumPy use by default).
-    Values are numbered in one global order with a range shuffle, and only
-    the two rows around each position are read back.  Output columns are
+    Values are ranked within their column with a range shuffle (see
+    :func:`ranks_within_groups`), and only the two rows around each
+    position are read back.  Output columns are
     ``column_name`` and ``q0``, ``q1``, ... in the order of
     ``probabilities``; a column without values has no row.
     """
     stacked = _stack_values(df, cols)
-    numbered = ordered_row_numbers(stacked, ["column_name", "value"], name="_g", start=0)
-    groups = numbered.groupBy("column_name").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    ranked = numbered.join(F.broadcast(groups), "column_name").withColumn("_r", F.col("_g") - F.col("_first"))
+    ranked = ranks_within_groups(stacked, "column_name", ["value"], rank="_r", size="_n")
     aggs = []
     for i, p in enumerate(probabilities):
         pos = (F.col("_n") - 1) * F.lit(p)

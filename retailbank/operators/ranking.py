@@ -95,19 +95,21 @@ def equal_count_bucket(rank0: Column, n: Column, buckets: int) -> Column:
     )
 
 
-def ntile_by_group(
-    df: DataFrame, group: str, order_by: Sequence[str | Column], buckets: int, name: str
+def ranks_within_groups(
+    df: DataFrame, group: str, order_by: Sequence[str | Column], rank: str = "_rank", size: str = "_size"
 ) -> DataFrame:
-    """Equal-count buckets of rows within each value of ``group``.
-
-    Equivalent to ``ntile(buckets) over (partition by group order by ...)``
-    but distributed: the rows are range-partitioned and sorted on
-    ``(group, *order_by)`` and pinned, so each group occupies a run of
-    consecutive rows across one or more partitions.  One pass counts the
-    rows and finds the first position of every group in every partition;
-    that table has at most one row per partition plus one per group, and
-    gives each row its zero-based rank within its group.  ``group`` must
-    not be null and should have few values, since the table is broadcast.
+    """Add each row's zero-based rank within its ``group`` and the group's size.
+
+    Equivalent to ``row_number() - 1`` and ``count(*)`` over ``partition by
+    group order by ...`` but distributed: the rows are range-partitioned
+    and sorted on ``(group, *order_by)`` and pinned, so each group occupies
+    a run of consecutive rows across one or more partitions, and a group
+    holding most of the rows is spread over many tasks.  One pass counts
+    the rows and finds the first position of every group in every
+    partition; that table has at most one row per partition plus one per
+    group, and places every row.  ``group`` must not be null and should
+    have few values, since the table is broadcast.  End ``order_by`` with
+    a unique column for reproducible ranks among ties.
     """
     cols = [group, *order_by]
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
@@ -122,11 +124,24 @@ def ntile_by_group(
         group,
         "_start",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("_rows").over(Window.partitionBy(group)).alias("_n"),
+        F.sum("_rows").over(Window.partitionBy(group)).alias(size),
     )
-    rank0 = F.col("_before") + F.col("_pos") - F.col("_start")
     return (
         tagged.join(F.broadcast(placed), ["_part", group])
-        .withColumn(name, equal_count_bucket(rank0, F.col("_n"), buckets))
-        .drop("_part", "_pos", "_start", "_before", "_n")
+        .withColumn(rank, F.col("_before") + F.col("_pos") - F.col("_start"))
+        .drop("_part", "_pos", "_start", "_before")
+    )
+
+
+def ntile_by_group(
+    df: DataFrame, group: str, order_by: Sequence[str | Column], buckets: int, name: str
+) -> DataFrame:
+    """Equal-count buckets of rows within each value of ``group``.
+
+    Equivalent to ``ntile(buckets) over (partition by group order by ...)``,
+    computed from :func:`ranks_within_groups`.
+    """
+    ranked = ranks_within_groups(df, group, order_by, "_rank0", "_n")
+    return ranked.withColumn(name, equal_count_bucket(F.col("_rank0"), F.col("_n"), buckets)).drop(
+        "_rank0", "_n"
     )
