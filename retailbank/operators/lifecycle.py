@@ -19,9 +19,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailbank import schemas
 from retailbank.functions import calendar, exact, labels
+from retailbank.sources.literal import literal_table
 
 
 def customer_activity(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -193,8 +195,10 @@ def credit_by_churn(churn: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("churn_status")
         .agg(F.avg(F.col("credit_score").cast("double")).alias("mean_credit_score"))
     )
-    statuses = churn.sparkSession.createDataFrame(
-        [(s, i + 1) for i, s in enumerate(schemas.CHURN_STATUSES)], "churn_status string, status_order int"
+    statuses = literal_table(
+        churn.sparkSession,
+        [(s, i + 1) for i, s in enumerate(schemas.CHURN_STATUSES)],
+        T.StructType([T.StructField("churn_status", T.StringType()), T.StructField("status_order", T.IntegerType())]),
     )
     return statuses.join(F.broadcast(means), "churn_status", "left").select(
         "churn_status", "status_order", "mean_credit_score"

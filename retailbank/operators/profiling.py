@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailbank.operators.ranking import ranks_within_groups
+from retailbank.sources.literal import literal_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -253,7 +254,11 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
         .groupBy("column_name", "bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    grid = spark.createDataFrame([(c, b) for c in cols for b in range(bins)], "column_name string, bin int")
+    grid = literal_table(
+        spark,
+        [(c, b) for c in cols for b in range(bins)],
+        T.StructType([T.StructField("column_name", T.StringType()), T.StructField("bin", T.IntegerType())]),
+    )
     width = (span.cast("double") / F.col("factor") / 2) / bins
     lower = F.col("_lo2").cast("double") / F.col("factor") / 2 + F.col("bin") * width
     return (

@@ -17,6 +17,7 @@ from retailbank import schemas
 from retailbank.functions import calendar, labels
 from retailbank.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 from retailbank.operators.ranking import ordered_row_numbers, sequential_ids
+from retailbank.sources.literal import literal_table
 
 # Customer extract columns carried into the customer dimension, in output order.
 _PROFILE_COLUMNS = [
@@ -71,7 +72,7 @@ def dim_date(
 def dim_category(spark: SparkSession) -> DataFrame:
     """The ten transaction categories, keyed 1 to 10 in their listed order."""
     rows = [(i + 1, name, group) for i, (name, group) in enumerate(schemas.CATEGORIES)]
-    return spark.createDataFrame(rows, schemas.DIM_CATEGORY)
+    return literal_table(spark, rows, schemas.DIM_CATEGORY)
 
 
 def first_extract(extracts: DataFrame, order_by: tuple[str, ...] = ("extract_date",)) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from retailbank import schemas
 from retailbank.operators import constraints, warehouse
 from retailbank.plans import expected, warehouse_jobs
+from retailbank.sources.literal import literal_table
 from tests.conftest import assert_same_rows, duckdb_rows, rows_of
 
 T_SQL = """
@@ -162,3 +165,18 @@ def test_clean_tables_have_no_violations(spark, small_dir):
     built["fact_transaction"] = built["fact_transaction"].withColumn("channel", F.substring("channel", 1, 20))
     built["dim_customer"] = built["dim_customer"].withColumn("customer_name", F.substring("customer_name", 1, 100))
     assert constraints.constraint_check(built).count() == 0
+
+
+def test_category_table_is_a_jvm_literal_with_the_declared_schema(spark):
+    cats = warehouse.dim_category(spark)
+    assert cats.schema == schemas.DIM_CATEGORY
+    assert [tuple(r) for r in cats.orderBy("category_key").collect()][:2] == [
+        (1, "Groceries", "Spending"),
+        (2, "Dining", "Spending"),
+    ]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        cats.explain()
+    assert "ExistingRDD" not in buf.getvalue() and "Python" not in buf.getvalue()
+    empty = literal_table(spark, [], schemas.DIM_CATEGORY)
+    assert empty.schema == schemas.DIM_CATEGORY and empty.count() == 0
