@@ -3,9 +3,11 @@
 A passage is a string of ``LEAST`` bytes.  Each has an anchor, the one of its
 ``SEED``-byte strings with the smallest hash, so equal passages have equal
 anchors wherever they lie.  Neighbouring passages with one anchor form a cell;
-a document has one for about every 18 bytes.  Cells are compared first, and
+a document has one for about every 20 bytes.  Cells are compared first, and
 only where cells with equal anchors differ, as at the ends of a copied
-passage, are their passages compared one by one.
+passage, are their passages compared one by one.  Cells can only share one if
+the text agrees for ``SIDE`` bytes before or after the anchor, for which short
+hashes are kept.
 
 Comparing means: of equal cells (or passages), all but those in the smallest
 document are marked.  This happens in every task before the shuffle, so a
@@ -25,12 +27,13 @@ from retailbank.llm.blocks import mixed, rolling, span_hashes, text_blocks
 from retailbank.llm.stored import shuffle_partitions, stored
 
 LEAST = 50
-SEED = 16
+SEED = 12
+SIDE = (LEAST - SEED) // 2
 #: Cells that a task compares at a time.
 HELD = 1 << 20
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 _SLICE = 1 << 22
-_FIELDS = (("anchor", np.uint64), ("content", np.uint64), ("doc", np.int64), ("start", np.int64), ("end", np.int64))
+_FIELDS = (("anchor", np.uint64), ("content", np.uint64), ("doc", np.int64), ("start", np.int64), ("end", np.int64), ("before", np.uint8), ("after", np.uint8))
 
 
 def anchors(seeds: np.ndarray) -> np.ndarray:
@@ -61,8 +64,10 @@ def text_cells(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> l
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at))
     first, last = first[whole[first]], last[whole[first]] + LEAST - 1
-    begin = offsets[doc[first]]
-    return [seeds[at[first]], span_hashes(sums, first, last), np.asarray(rows["doc_id"], np.int64)[doc[first]], first - begin, last - begin]
+    begin, end, at = offsets[doc[first]], offsets[doc[first] + 1], at[first]
+    before = span_hashes(sums, np.maximum(at - SIDE, begin), at).astype(np.uint8)
+    after = span_hashes(sums, at + SEED, np.minimum(at + SEED + SIDE, end)).astype(np.uint8)
+    return [seeds[at], span_hashes(sums, first, last), np.asarray(rows["doc_id"], np.int64)[doc[first]], first - begin, last - begin, before, after]
 
 
 def open_passages(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -72,11 +77,11 @@ def open_passages(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -
         pairs = np.array([(x["start"], x["end"]) for x in stretches.as_py()], np.int64)
         starts = np.unique(np.concatenate([np.arange(a, b - LEAST + 1) for a, b in pairs]))
         content = span_hashes(sums, starts + begin, starts + begin + LEAST)
-        found.append([content, content, np.full(len(starts), doc), starts, starts + LEAST])
+        found.append([content, content, np.full(len(starts), doc), starts, starts + LEAST, *np.zeros((2, len(starts)), np.uint8)])
     return [np.concatenate(x) for x in zip(*found)]
 
 
-def _split(cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _split(cells: list[np.ndarray]) -> np.ndarray:
     """Sort cells by anchor, content and document in place; which are in the smallest document with their content."""
     order = np.lexsort((cells[2], cells[1], cells[0]))
     cells[:] = [x[order] for x in cells]
@@ -84,12 +89,24 @@ def _split(cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(doc), bool)
     new[1:] = (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])
     heads = np.flatnonzero(new)
-    return heads, doc == np.repeat(doc[heads], np.diff(np.append(heads, len(doc))))
+    return doc == np.repeat(doc[heads], np.diff(np.append(heads, len(doc))))
+
+
+def _several(anchor: np.ndarray, side: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which cells share anchor and side with a cell of another document."""
+    keys = anchor.astype(np.uint64) << np.uint64(8) | side
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))[: len(keys)]
+    out = np.zeros(len(keys), bool)
+    if len(keys):
+        apart = np.minimum.reduceat(doc[order], heads) < np.maximum.reduceat(doc[order], heads)
+        out[order] = np.repeat(apart, np.diff(np.append(heads, len(keys))))
+    return out
 
 
 def _spans(cells: list[np.ndarray], keep: np.ndarray, opened: bool) -> Iterator[pa.RecordBatch]:
     """Stretches (doc_id, start, end) of the chosen cells, those that overlap merged."""
-    doc, start, end = (x[keep] for x in cells[2:])
+    doc, start, end = (x[keep] for x in cells[2:5])
     order = np.lexsort((start, doc))
     doc, start, end = doc[order], start[order], end[order]
     if not opened and len(doc):
@@ -106,7 +123,7 @@ def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
     """Stretches (doc_id, start, end, open) of cells that a smaller document holds.
 
     ``open`` stretches are of cells that no smaller document holds whole, but
-    whose anchor stands in other cells too.
+    which may share passages with cells of other documents.
     """
     parts = shuffle_partitions(docs)
 
@@ -116,16 +133,16 @@ def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
         def packed():
             cells = [np.concatenate(x) for x in zip(*held)]
             held.clear()
-            _, first = _split(cells)
+            first = _split(cells)
             for spans in _spans(cells, ~first, False):  # settled here, only passes through
-                yield pa.RecordBatch.from_pydict({"part": pa.array([int(np.random.default_rng().integers(parts))], pa.int32()), "settled": [True]} | {name: [b"" if k < 2 else np.asarray(spans[("doc_id", "start", "end")[k - 2]]).astype(np.int64).tobytes()] for k, (name, _) in enumerate(_FIELDS)})
+                yield pa.RecordBatch.from_pydict({"part": pa.array([int(np.random.default_rng().integers(parts))], pa.int32()), "settled": [True]} | {name: [np.asarray(spans[own]).astype(np.int64).tobytes() if (own := {"doc": "doc_id"}.get(name, name)) in spans.schema.names else b""] for name, _ in _FIELDS})
             cells = [x[first] for x in cells]
             part = (cells[0] % np.uint64(parts)).astype(np.int64)
             order = np.lexsort((cells[3], cells[2], part))
             part, cells = part[order], [x[order] for x in cells]
             bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
             pairs = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-            small = [cells[0], cells[1], cells[2], cells[3].astype(np.uint32), (cells[4] - cells[3]).astype(np.uint8)]
+            small = [(cells[0] >> np.uint64(32)).astype(np.uint32), cells[1], cells[2], cells[3].astype(np.uint32), (cells[4] - cells[3]).astype(np.uint8), *cells[5:]]
             yield pa.RecordBatch.from_pydict({"part": pa.array(part[bounds[:-1]], pa.int32()), "settled": np.zeros(len(pairs), bool)} | {name: pa.array([x[a:b].tobytes() for a, b in pairs], pa.binary()) for (name, _), x in zip(_FIELDS, small)})
 
         for rows, data, offsets in text_blocks(batches):
@@ -143,32 +160,30 @@ def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
                 if batch["settled"][row].as_py():
                     yield pa.RecordBatch.from_pydict({"doc_id": read("doc", np.int64), "start": read("start", np.int64).astype(np.int32), "end": read("end", np.int64).astype(np.int32), "open": np.zeros(len(read("doc", np.int64)), bool)})
                 else:
-                    held.append([read("anchor", np.uint64), read("content", np.uint64), read("doc", np.int64), read("start", np.uint32), read("end", np.uint8)])
+                    held.append([read(name, {"anchor": np.uint32, "start": np.uint32, "end": np.uint8}.get(name, kind)) for name, kind in _FIELDS])
         if held:
             cells = [np.concatenate(x) for x in zip(*held)]
             held.clear()
             cells[3] = cells[3].astype(np.int64)
             cells[4] = cells[3] + cells[4]
-            heads, first = _split(cells)
+            first = _split(cells)
             yield from _spans(cells, ~first, False)
-            anchor = cells[0]
-            groups = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-            kinds = np.diff(np.searchsorted(heads, np.append(groups, len(anchor))))
-            low, high = np.minimum.reduceat(cells[2], groups), np.maximum.reduceat(cells[2], groups)
-            several = np.repeat((kinds > 1) & (low < high), np.diff(np.append(groups, len(anchor))))
-            yield from _spans(cells, first & several, True)
+            cells = [x[first] for x in cells]
+            yield from _spans(cells, _several(cells[0], cells[5], cells[2]) | _several(cells[0], cells[6], cells[2]), True)
 
     schema = "part int, settled boolean, " + ", ".join(f"{name} binary" for name, _ in _FIELDS)
     return docs.mapInArrow(dealt, schema).repartitionById(parts, "part").mapInArrow(met, "doc_id long, start int, end int, open boolean")
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): the stretches (start, end) of bytes to remove, unmerged, of documents that have any."""
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    """(doc_id, spans): the stretches (start, end) of bytes to remove, unmerged, of documents that have any.
+
+    ``docs`` must not have null ids.
+    """
     cells = stored(compare(docs, text_cells), "passage-cells")
     pairs = F.collect_list(F.struct("start", "end"))
     unclear = docs.join(cells.where("open").groupBy("doc_id").agg(pairs.alias("open")), "doc_id")
-    found = cells.where("not open").unionByName(compare(unclear, open_passages))
+    found = cells.where("not open").unionByName(compare(unclear, open_passages).where("not open"))
     return found.groupBy("doc_id").agg(pairs.alias("spans"))
 
 
@@ -180,7 +195,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     read as empty, documents without an id are kept whole, and rows with
     equal ids count as one document for what others may keep.
     """
-    found = repeated_stretches(docs).select(F.col("doc_id").alias("_doc"), "spans")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    found = repeated_stretches(named)
 
     def cut(batches):
         for rows, data, offsets in text_blocks(batches):
@@ -202,7 +219,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 kept.append(own.tobytes())
             yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "n_bytes": np.diff(offsets), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(found, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    joined = named.join(found, "doc_id", "left").unionByName(unnamed.withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType)))
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
