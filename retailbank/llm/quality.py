@@ -10,6 +10,7 @@ margins into scores.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,8 +63,12 @@ def log_count_ratios(rows: list[np.ndarray], target: np.ndarray, smoothing: floa
 def dual_coordinate_descent(rows: list[np.ndarray], ratios: np.ndarray, target: np.ndarray, cost: float = 1.0, rounds: int = 12, seed: int = 7) -> np.ndarray:
     """Weights of the hinge-loss model over rows of unit length; the rarer class counts as much as the other."""
     signs = np.where(target == 1, 1.0, -1.0)
-    scaled = [ratios[slots] for slots in rows]
-    scaled = [x / max(np.sqrt(x @ x), 1e-12) for x in scaled]
+    bounds = np.concatenate([[0], np.cumsum([len(slots) for slots in rows])])
+    flat = np.empty(bounds[-1], np.float32)  # one array for all rows, so that its memory is given back
+    scaled = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    for slots, own in zip(rows, scaled, strict=True):
+        own[:] = ratios[slots]
+        own /= max(np.sqrt(own @ own), 1e-12)
     share = np.bincount(target, minlength=2) / max(len(target), 1)
     most = cost * 0.5 / np.maximum(share[target], 1e-3) if len(target) else signs
     weights, alpha, order = np.zeros(SLOTS), np.zeros(len(rows)), np.random.default_rng(seed)
@@ -116,10 +121,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Qua
 
     def gathered(batches):
         for rows, data, offsets in text_blocks(batches):
-            yield pa.RecordBatch.from_pydict({"target": rows["target"], "part": rows["part"], "slots": pa.array([x.tobytes() for x in _ngrams(data, offsets)], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"target": rows["target"], "part": rows["part"], "slots": pa.array([zlib.compress(np.diff(x, prepend=np.int32(0)).tobytes(), 1) for x in _ngrams(data, offsets)], pa.binary())})
 
     sample = training_rows(docs, labels, "quality", max_rows).mapInArrow(gathered, "target int, part int, slots binary").toArrow()
-    rows = [np.frombuffer(x.as_buffer(), np.int32) for x in sample["slots"]]
+    rows = [np.cumsum(np.frombuffer(zlib.decompress(x.as_buffer()), np.int32), dtype=np.int32) for x in sample["slots"]]
     target, part = sample["target"].to_numpy().astype(int), sample["part"].to_numpy()
     fit = part >= 2
     if not (len(set(target[fit])) == 2 and len(target[~fit])):

@@ -52,13 +52,14 @@ def summed_counts(df: DataFrame, size: int, count: Callable[[Iterator[pa.RecordB
         for batch in batches:
             for width, counts in zip(batch["width"].to_pylist(), batch["counts"], strict=True):
                 total = total + np.frombuffer(counts.as_buffer(), f"u{width}").astype(np.uint64)
-        yield pa.RecordBatch.from_pydict({"slice": [key[0].as_py()], "salt": [0], "width": [8], "counts": [total.tobytes()]})
+        kind = np.min_scalar_type(int(total.max()))
+        yield pa.RecordBatch.from_pydict({"slice": [key[0].as_py()], "salt": [0], "width": [kind.itemsize], "counts": [total.astype(kind).tobytes()]})
 
     schema = "slice long, salt long, width long, counts binary"
     slices = df.mapInArrow(of_task, schema).groupBy("slice", "salt").applyInArrow(added, schema).groupBy("slice").applyInArrow(added, schema)
     total = np.zeros(size, np.uint64)
-    for row in slices.select("slice", "counts").toLocalIterator():
-        part = np.frombuffer(row["counts"], np.uint64)
+    for row in slices.select("slice", "width", "counts").toLocalIterator():
+        part = np.frombuffer(row["counts"], f"u{row['width']}")
         total[row["slice"] * _SLICE :][: len(part)] = part
     return total
 
