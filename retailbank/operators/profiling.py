@@ -240,8 +240,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     bounds = stats.select(
         "column_name",
         "factor",
-        (F.col("_min") * 2 - F.when(same, 1).otherwise(0)).alias("_lo2"),
-        (F.col("_max") * 2 + F.when(same, 1).otherwise(0)).alias("_hi2"),
+        (F.col("_min") * 2 - F.when(same, F.col("factor")).otherwise(0)).alias("_lo2"),
+        (F.col("_max") * 2 + F.when(same, F.col("factor")).otherwise(0)).alias("_hi2"),
     )
     span = F.col("_hi2") - F.col("_lo2")
     counts = (

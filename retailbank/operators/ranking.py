@@ -65,18 +65,13 @@ def ordered_row_numbers(
     return _with_partition_offsets(pin(ranged), name, start)
 
 
-def sequential_ids(df: DataFrame, name: str, start: int = 1, stable: bool = False) -> DataFrame:
+def sequential_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Add ``name`` taking each value from ``start`` to ``start + count - 1`` once.
 
-    Which row gets which number is left open.  ``stable=True`` states that
-    ``df`` recomputes to the same partitions in the same order (a file scan
-    followed only by narrow operators such as filters, projections and
-    broadcast joins); it is then numbered in place without pinning.
-    Otherwise it is pinned first so the numbering cannot change if a
-    partition is recomputed.
+    Which row gets which number is left open.  The rows are pinned first,
+    so the numbering cannot change if a partition is recomputed.
     """
-    source = df if stable else pin(df)
-    return _with_partition_offsets(source, name, start)
+    return _with_partition_offsets(pin(df), name, start)
 
 
 def equal_count_bucket(rank0: Column, n: Column, buckets: int) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from retailbank.functions import calendar, exact
 from retailbank.operators import summary
-from retailbank.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 
 
@@ -173,17 +172,14 @@ def approx_monthly_active_customers(
     customers: DataFrame,
     key: str = "customer_id",
     relative_sd: float = 0.01,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Per month: exact transaction count and an estimate of distinct customers.
 
     The estimate is a HyperLogLog++ sketch per month (standard error
     ``relative_sd``), merged across executors without shuffling
     customer-month rows; it depends only on the input, not on partitioning.
-    The customer check is a broadcast semi-join when the customer list is
-    within ``broadcast_max_rows`` rows, else a shuffle semi-join.
     """
-    ids, _ = broadcast_if_bounded(customers.select(key), broadcast_max_rows)
+    ids = customers.select(key)
     return (
         txns.join(ids, key, "left_semi")
         .groupBy(calendar.month_start(F.col("txn_date")).alias("month"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from retailbank import schemas
 from retailbank.functions import calendar, labels
-from retailbank.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 from retailbank.operators.ranking import ordered_row_numbers, sequential_ids
 from retailbank.sources.literal import literal_table
 
@@ -152,19 +151,17 @@ def resolve_transactions(
     feed: DataFrame,
     customers: DataFrame,
     categories: DataFrame,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> tuple[DataFrame, bool]:
-    """Fact rows without ``transaction_key``, and whether the plan stayed narrow.
+) -> DataFrame:
+    """Fact rows without ``transaction_key``.
 
     Natural keys are swapped for surrogate keys by inner joins, so rows of
     an unknown customer or category drop out.  The category lookup (ten
-    rows) is always broadcast; the customer lookup is broadcast only when
-    it holds at most ``broadcast_max_rows`` customers, otherwise it is a
-    shuffle join in which adaptive execution splits a hot customer.
+    rows) is always broadcast; adaptive execution chooses how to join the
+    customers and splits a hot one.
     """
-    lookup, narrow = broadcast_if_bounded(customers.select("customer_id", "customer_key"), broadcast_max_rows)
+    lookup = customers.select("customer_id", "customer_key")
     cats = F.broadcast(categories.select(F.col("category_name").alias("category"), "category_key"))
-    rows = (
+    return (
         categorised(feed)
         .join(cats, "category")
         .join(lookup, "customer_id")
@@ -178,7 +175,6 @@ def resolve_transactions(
             "txn_date",
         )
     )
-    return rows, narrow
 
 
 def fact_transaction(
@@ -186,19 +182,15 @@ def fact_transaction(
     customers: DataFrame,
     categories: DataFrame,
     key_start: int = 1,
-    feed_is_scan: bool = False,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """The transaction fact: resolved feed rows with a dense ``transaction_key``.
 
     Keys run from ``key_start`` up, one per row; which row gets which is
     unspecified.  ``transaction_id`` is not made unique: repeated feed rows
-    stay repeated.  Pass ``feed_is_scan=True`` when ``feed`` comes straight
-    from a file scan; if the customer lookup is then broadcast, keys are
-    numbered without pinning the rows first.
+    stay repeated.  The resolved rows are pinned before they are numbered,
+    so whatever reads the fact later does not resolve the feed again.
     """
-    rows, narrow = resolve_transactions(feed, customers, categories, broadcast_max_rows)
-    keyed = sequential_ids(rows, "transaction_key", start=key_start, stable=feed_is_scan and narrow)
+    keyed = sequential_ids(resolve_transactions(feed, customers, categories), "transaction_key", start=key_start)
     return keyed.select(*schemas.FACT_TRANSACTION.fieldNames())
 
 
@@ -221,19 +213,14 @@ def load_audit(feed: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def skipped_transactions(
-    feed: DataFrame, customers: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def skipped_transactions(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Feed rows the fact load skips, unchanged, with a ``reason``.
 
     ``unknown_customer`` when the customer id is in no extract, otherwise
     ``unknown_category`` when the category is null or not exactly one of
     the ten names.  Together with the loaded rows they make up the feed.
     """
-    ids, _ = broadcast_if_bounded(
-        customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True)),
-        broadcast_max_rows,
-    )
+    ids = customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True))
     reason = F.when(F.col("_known_customer").isNull(), "unknown_customer").when(
         ~F.coalesce(known_category(), F.lit(False)), "unknown_category"
     )
@@ -261,19 +248,3 @@ def dedupe_transactions(feed: DataFrame) -> DataFrame:
         .select("transaction_id", "_first.*")
         .select(*feed.columns)
     )
-
-
-def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, order_by: list[str], key_column: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not in ``target``, numbered after it.
-
-    Only unseen natural keys are added; existing rows never change.  Within
-    the batch the first row per key in ``order_by`` order wins.  New rows get
-    ``key_column`` values after the largest existing one, in ``key`` order.
-    The result holds the new rows only; callers union it with ``target``.
-    """
-    first = batch.withColumn("_order", F.struct(*order_by)).groupBy(key).agg(
-        F.min(F.struct("_order", *[c for c in batch.columns if c != key])).alias("_first")
-    ).select(key, *[F.col(f"_first.{c}") for c in batch.columns if c != key])
-    unseen = first.join(target.select(key), key, "left_anti")
-    top = target.agg(F.coalesce(F.max(key_column), F.lit(0)).alias("_top")).first()["_top"]
-    return ordered_row_numbers(unseen, [key], name=key_column, start=int(top) + 1)

@@ -31,8 +31,13 @@ def load_delivery(spark: SparkSession, lines: DataFrame, root: str, load_id: str
     (known customers, or facts of unknown customers or categories) and
     rows added (0 for both when the delivery is rejected).  Quarantined
     lines are kept under ``<root>/_quarantine/load_id=<id>`` either way.
+    Repeating a published ``load_id`` changes nothing and returns its
+    recorded result; one that stopped midway is completed.
     """
     load_id = load_id or uuid.uuid4().hex
+    recorded = f"{root.rstrip('/')}/_deliveries/load_id={load_id}"
+    if load_id in store.committed_load_ids(spark, root):
+        return spark.read.schema(_SUMMARY).parquet(recorded)
     customers = csv_lines.customer_lines(lines).pinned()
     txns = csv_lines.transaction_lines(lines).pinned()
     quarantine = customers.quarantine.withColumn("table_name", F.lit("dim_customer")).unionByName(
@@ -55,8 +60,6 @@ def load_delivery(spark: SparkSession, lines: DataFrame, root: str, load_id: str
     }
     built = {name: df.count() for name, df in plan.new_rows.items()}
     accepted = load.validate(plan).limit(1).count() == 0
-    if accepted:
-        load.publish(spark, root, plan, load_id, built)
     rows = [
         (
             name,
@@ -67,7 +70,11 @@ def load_delivery(spark: SparkSession, lines: DataFrame, root: str, load_id: str
         )
         for name in ("dim_customer", "fact_transaction")
     ]
-    return spark.createDataFrame(rows, _SUMMARY)
+    summary = spark.createDataFrame(rows, _SUMMARY)
+    if accepted:
+        summary.write.mode("overwrite").parquet(recorded)
+        load.publish(spark, root, plan, load_id, built)
+    return summary
 
 
 def run_ingest_customer_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +95,6 @@ def run_load_csv_delivery(spark: SparkSession, folder: str, root: str | None = N
         tables.customer_extracts(spark, folder),
         tables.transaction_feed(spark, folder),
         root,
-        feed_is_scan=True,
         validate_rules=False,
     ).collect()
     return load_delivery(spark, tables.landing_lines(spark, folder), root)

@@ -56,7 +56,6 @@ def plan_load(
     current: dict[str, DataFrame],
     extracts: DataFrame | None,
     feed: DataFrame | None,
-    feed_is_scan: bool = False,
     dedupe: bool = False,
     with_calendar: bool = True,
     customer_order: tuple[str, ...] = ("extract_date",),
@@ -82,7 +81,6 @@ def plan_load(
             after["dim_customer"],
             after["dim_category"],
             key_start=start,
-            feed_is_scan=feed_is_scan and not dedupe,
         )
         new["fact_transaction"] = facts
     return LoadPlan(new, after)
@@ -124,7 +122,6 @@ def load_warehouse(
     feed: DataFrame | None,
     root: str,
     load_id: str | None = None,
-    feed_is_scan: bool = False,
     dedupe: bool = False,
     validate_rules: bool = True,
     with_calendar: bool = True,
@@ -149,7 +146,7 @@ def load_warehouse(
         written = {r["table_name"]: r["rows_written"] for r in done}
         return _summary(spark, written, written)
     current = store.warehouse_tables(spark, root)
-    plan = plan_load(spark, current, extracts, feed, feed_is_scan, dedupe, with_calendar, customer_order)
+    plan = plan_load(spark, current, extracts, feed, dedupe, with_calendar, customer_order)
     built = {name: df.count() for name, df in plan.new_rows.items()}
     if validate_rules and validate(plan).limit(1).count() > 0:
         return _summary(spark, built, {})

@@ -63,7 +63,6 @@ def reporting_run(
     root: str,
     out: str,
     as_of: _dt.date = AS_OF,
-    feed_is_scan: bool = False,
 ) -> DataFrame:
     """Load the warehouse, then write the seven reports for ``as_of`` under ``out``.
 
@@ -72,7 +71,7 @@ def reporting_run(
     published and the reports are computed from the same inputs the load
     was given, resolved the way the load would resolve them.
     """
-    loaded = load.load_warehouse(spark, extracts, feed, root, feed_is_scan=feed_is_scan).collect()
+    loaded = load.load_warehouse(spark, extracts, feed, root).collect()
     accepted = all(r["rows_written"] == r["rows_built"] for r in loaded)
     written = [
         ("load", r["table_name"], "written" if accepted else "rejected", r["rows_written"], root) for r in loaded
@@ -104,7 +103,6 @@ def run_reporting_run(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF)
         f"{base}/warehouse",
         f"{base}/reports",
         as_of,
-        feed_is_scan=True,
     )
 
 
@@ -150,6 +148,7 @@ def eda_profile_run(
     """
     txns, customers = warehouse.categorised(feed), warehouse.customer_profile(extracts)
     dim = warehouse.with_customer_keys(customers)
+    fact = warehouse.fact_transaction(feed, dim, warehouse.dim_category(spark))
     months_summary = pin(summary.customer_month_summary(txns, customers))
     activity = summary.activity_from_summary(months_summary)
     churn = lifecycle.churn_flags(activity, customers, as_of)
@@ -158,7 +157,7 @@ def eda_profile_run(
     trends = spending.monthly_trends_from_summary(months_summary)
     profiles = {
         "table_profile": profiling.table_profile(
-            [("dim_customer", dim), ("fact_transaction", txns), ("rfm_segments", segments), ("churn_flags", churn)]
+            [("dim_customer", dim), ("fact_transaction", fact), ("rfm_segments", segments), ("churn_flags", churn)]
         ),
         "missing_values": profiling.missing_values(dim),
         "numeric_summary": profiling.numeric_summary(customers, SUMMARY_COLUMNS),

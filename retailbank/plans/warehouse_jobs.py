@@ -31,7 +31,7 @@ def built_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "dim_date": warehouse.dim_date(spark),
         "dim_category": categories,
         "dim_customer": customers,
-        "fact_transaction": warehouse.fact_transaction(feed, customers, categories, feed_is_scan=True),
+        "fact_transaction": warehouse.fact_transaction(feed, customers, categories),
     }
 
 
@@ -75,7 +75,6 @@ def run_load_warehouse(spark: SparkSession, folder: str, root: str | None = None
         tables.customer_extracts(spark, folder),
         tables.transaction_feed(spark, folder),
         root,
-        feed_is_scan=True,
     )
 
 
@@ -120,10 +119,10 @@ def run_incremental_fact_append(
     feed = tables.transaction_feed(spark, folder)
     cut = F.timestamp_seconds(F.lit(int(split.timestamp())))
     load.load_warehouse(
-        spark, extracts, feed.filter(F.col("posted_at") < cut), root, feed_is_scan=True, validate_rules=False
+        spark, extracts, feed.filter(F.col("posted_at") < cut), root, validate_rules=False
     ).collect()
     load.load_warehouse(
-        spark, None, feed.filter(F.col("posted_at") >= cut), root, feed_is_scan=True,
+        spark, None, feed.filter(F.col("posted_at") >= cut), root,
         validate_rules=False, with_calendar=False,
     ).collect()
     return store.read_table(spark, root, "fact_transaction").drop("txn_month")

@@ -68,30 +68,6 @@ CUSTOMER_EXTRACT = T.StructType(
 # The 19 customer fields of a delivered customer CSV file (no extract date).
 CUSTOMER_CSV = T.StructType([f for f in CUSTOMER_EXTRACT.fields if f.name != "extract_date"])
 
-# Header names of a delivered customer CSV file, in the order the bank's
-# export writes them; lower-cased they are the column names above.
-CUSTOMER_CSV_HEADERS: list[str] = [
-    "Customer_ID",
-    "Account_Number",
-    "Customer_Name",
-    "Email",
-    "Phone",
-    "Age",
-    "Employment_Status",
-    "Account_Type",
-    "Current_Balance",
-    "Credit_Score",
-    "Credit_Tier",
-    "Annual_Income",
-    "Has_Active_Loan",
-    "Mortgage_Balance",
-    "Overdraft_Protection",
-    "Is_Online_Banking_Active",
-    "Last_Transaction_Amount",
-    "Risk_Score",
-    "Account_Created_Date",
-]
-
 # Schema of the transaction feed table.
 TRANSACTION_FEED = T.StructType(
     [

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailbank import schemas
-from retailbank.operators.joins import broadcast_if_bounded
 from retailbank.session import pin
 
 # Field texts read as missing values: the default missing-value markers of
@@ -53,9 +52,11 @@ NULL_TOKENS = [
 ]
 
 # One CSV field: double-quoted with inner quotes doubled, or plain text without quotes or commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_LINE = f"^{_FIELD}(?:,{_FIELD})*$"
-_FIELDS = f"(?:^|,)({_FIELD})"
+# Possessive, so that a long field needs no backtracking and no deep call stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
+# Applied to the line with a comma in front, so that every match takes a character, empty fields included.
+_FIELDS = f",({_FIELD})"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -136,9 +137,8 @@ def parse_lines(
             lambda h: F.lower(F.trim(F.regexp_replace(h, '"', ""))),
         ).alias("_header"),
     )
-    headers, _ = broadcast_if_bounded(headers)
     body = clean.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")).join(headers, "file_name", "left")
-    fields = F.regexp_extract_all(F.col("line"), F.lit(_FIELDS), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELDS), 1)
     split = body.select(
         "file_name",
         "line_no",

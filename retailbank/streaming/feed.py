@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from retailbank import schemas
 from retailbank.functions import calendar, exact
 from retailbank.operators import lifecycle, warehouse
-from retailbank.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 from retailbank.session import pin
 
 
@@ -53,7 +52,6 @@ def load_fact_stream(
     categories: DataFrame,
     fact_path: str,
     checkpoint: str,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
     """Append resolved fact rows of every available feed file, then stop.
 
@@ -64,7 +62,7 @@ def load_fact_stream(
     The customer key lookup is pinned once, so micro-batches join against
     a fixed copy instead of recomputing the dimension each time.
     """
-    lookup, _ = broadcast_if_bounded(pin(customers.select("customer_id", "customer_key")), broadcast_max_rows)
+    lookup = pin(customers.select("customer_id", "customer_key"))
     cats = F.broadcast(categories.select(F.col("category_name").alias("category"), "category_key"))
     rows = (
         warehouse.categorised(stream)
@@ -100,8 +98,8 @@ def read_streamed_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     )
 
 
-def _known(stream: DataFrame, customers: DataFrame, broadcast_max_rows: int) -> DataFrame:
-    ids, _ = broadcast_if_bounded(customers.select("customer_id").distinct(), broadcast_max_rows)
+def _known(stream: DataFrame, customers: DataFrame) -> DataFrame:
+    ids = pin(customers.select("customer_id").distinct())
     return warehouse.categorised(stream).join(ids, "customer_id", "left_semi")
 
 
@@ -128,7 +126,6 @@ def customer_month_stream(
     customers: DataFrame,
     out: str,
     checkpoint: str,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
     """Keep per customer-month counts and sums up to date from every available file.
 
@@ -136,7 +133,7 @@ def customer_month_stream(
     posted.  Each micro-batch writes the customer-months it changed.
     """
     spend, income = F.col("amount") < 0, F.col("amount") > 0
-    per_month = _known(stream, customers, broadcast_max_rows).groupBy(
+    per_month = _known(stream, customers).groupBy(
         calendar.month_start(F.col("txn_date")).alias("month"), "customer_id"
     ).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -186,10 +183,9 @@ def customer_activity_stream(
     customers: DataFrame,
     out: str,
     checkpoint: str,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
     """Keep per customer first and last value day, row count and spend up to date."""
-    activity = _known(stream, customers, broadcast_max_rows).groupBy("customer_id").agg(
+    activity = _known(stream, customers).groupBy("customer_id").agg(
         F.min("txn_date").alias("first_txn_date"),
         F.max("txn_date").alias("last_txn_date"),
         F.count(F.lit(1)).alias("total_transactions"),

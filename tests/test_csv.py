@@ -133,3 +133,13 @@ def test_export_reads_back_to_the_same_text(spark, odd_dir):
     assert got == want
     with open(next(os.path.join(path, p) for p in sorted(os.listdir(path)) if p.endswith(".csv")), encoding="utf-8") as f:
         assert f.readline().rstrip("\n") == ",".join(extracts.columns)
+
+
+def test_empty_first_field_is_kept_and_long_fields_parse(spark):
+    long = "x" * 50_000 + '""' * 20_000 + ",y"
+    lines = _lines(spark, {"transactions_a.csv": ["channel,transaction_id,customer_id,txn_date,category,amount", ",1,10,2026-07-01,Dining,-1.00", f'"{long}",2,10,2026-07-01,,-2.00']})
+    parsed = csv_lines.transaction_lines(lines)
+    rows = {r["transaction_id"]: r for r in parsed.rows.collect()}
+    assert parsed.quarantine.count() == 0
+    assert rows[1]["channel"] is None and rows[1]["category"] == "Dining"
+    assert rows[2]["channel"] == long.replace('""', '"') and rows[2]["category"] is None
