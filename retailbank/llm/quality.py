@@ -121,10 +121,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Qua
 
     def gathered(batches):
         for rows, data, offsets in text_blocks(batches):
-            yield pa.RecordBatch.from_pydict({"target": rows["target"], "part": rows["part"], "slots": pa.array([zlib.compress(np.diff(x, prepend=np.int32(0)).tobytes(), 1) for x in _ngrams(data, offsets)], pa.binary())})
-
-    sample = training_rows(docs, labels, "quality", max_rows).mapInArrow(gathered, "target int, part int, slots binary").toArrow()
-    rows = [np.cumsum(np.frombuffer(zlib.decompress(x.as_buffer()), np.int32), dtype=np.int32) for x in sample["slots"]]
+            found = _ngrams(data, offsets)
+            yield pa.RecordBatch.from_pydict({"target": rows["target"], "part": rows["part"], "size": pa.array([len(x) for x in found], pa.int64()), "slots": pa.array([zlib.compress(np.diff(x, prepend=np.int32(0)).tobytes(), 1) for x in found], pa.binary())})
+
+    sample = training_rows(docs, labels, "quality", max_rows).mapInArrow(gathered, "target int, part int, size long, slots binary").toArrow()
+    bounds = np.concatenate([[0], np.cumsum(sample["size"].to_numpy())]).astype(np.int64)
+    flat = np.empty(bounds[-1], np.int32)  # as above
+    rows = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    for own, slots in zip(rows, sample["slots"], strict=True):
+        np.cumsum(np.frombuffer(zlib.decompress(slots.as_buffer()), np.int32), out=own)
     target, part = sample["target"].to_numpy().astype(int), sample["part"].to_numpy()
     fit = part >= 2
     if not (len(set(target[fit])) == 2 and len(target[~fit])):
