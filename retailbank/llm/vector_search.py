@@ -32,10 +32,10 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Rows of equal width; missing components are 0."""
+    """Rows of ``width``; missing components are 0, and so count those that no vector has."""
     out = np.zeros((len(lists), width))
     for i, row in enumerate(lists):
-        values = row.values.to_numpy(zero_copy_only=False) if len(row) else ()
+        values = row.values.to_numpy(zero_copy_only=False)[:width] if len(row) else ()
         out[i, : len(values)] = values
     return out
 
