@@ -44,7 +44,7 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rule_versi
     if ledger is not None:
         chosen = chosen.join(ledger.select("blob", "rule_version"), ["blob", "rule_version"], "left_anti")
     named = blobs.join(chosen.where("path is not null"), ["path", "blob"]).select("blob", "text")
-    unnamed = blobs.join(chosen.where("path is null").select("blob"), "blob", "left_semi").select("blob", "text")
+    unnamed = blobs.where("path is null").join(chosen.where("path is null").select("blob"), "blob", "left_semi").select("blob", "text")
 
     def scanned(batches):
         for batch in batches:
