@@ -121,7 +121,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         def searched(batches, query=query):
             names, windows, length, source = query.value
             for batch in batches:
-                for row in batch.select(["segment", "n_words", "terms", "ends", "places"]).to_pylist():
+                for at in range(len(batch)):  # one segment at a time, since each is large
+                    row = batch.slice(at, 1).to_pylist()[0]
                     first = np.concatenate([[0], np.cumsum(row["n_words"])]).astype(np.int64)
                     terms, ends, places = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["ends"], np.int32), np.frombuffer(row["places"], np.int32)
                     match, start, off = search_segment(terms, ends, places, first, windows, length, slack)
@@ -129,8 +130,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                     order = np.argsort(doc, kind="stable")
                     for own in np.split(order, np.flatnonzero(np.diff(doc[order])) + 1) if len(order) else ():
                         exact = own[off[own] == 0]
-                        at = start[exact] - first[doc[own[0]]]
-                        words = np.unique(np.concatenate([np.arange(a, b) for a, b in set(zip(at.tolist(), (at + length[match[exact]]).tolist()))] or [np.zeros(0, np.int64)]))
+                        begin = start[exact] - first[doc[own[0]]]
+                        words = np.unique(np.concatenate([np.arange(a, b) for a, b in set(zip(begin.tolist(), (begin + length[match[exact]]).tolist()))] or [np.zeros(0, np.int64)]))
                         listed = lambda x: sorted({names[i] for i in source[match[x]].tolist()} - {None})
                         yield pa.RecordBatch.from_pydict({
                             "segment": [row["segment"]], "place": pa.array([doc[own[0]]], pa.int32()), "words": pa.array([words], pa.list_(pa.int64())),
