@@ -3,20 +3,20 @@
 A passage is a string of ``LEAST`` bytes.  Each has an anchor, the one of its
 ``SEED``-byte strings with the smallest hash, so equal passages have equal
 anchors wherever they lie.  Neighbouring passages with one anchor form a cell;
-a document has one for about every 20 bytes.  Cells are compared first, and
-only where cells with equal anchors differ, as at the ends of a copied
-passage, are their passages compared one by one.  Cells can only share one if
-the text agrees for ``SIDE`` bytes before or after the anchor, for which short
-hashes are kept.
-
-Comparing means: of equal cells (or passages), all but those in the smallest
-document are marked.  This happens in every task before the shuffle, so a
-string that very many documents hold arrives once per task.
+a document has one for about every 20 bytes.
+
+Of equal cells, all but those in the smallest document are marked.  This
+happens in every task before the shuffle, so a string that very many documents
+hold arrives once per task.  The cells left may still share passages if they
+have one anchor, as at the ends of a copied passage, and if their texts agree
+for ``SIDE`` bytes before or after it, for which short hashes are kept.  The
+bytes of such cells are dealt into shards by anchor.  A suffix array of each
+shard brings equal passages together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 
 from retailbank.llm.blocks import mixed, rolling, span_hashes, text_blocks
 from retailbank.llm.stored import shuffle_partitions, stored
+from retailbank.llm.suffixes import common_prefixes, suffix_array
 
 LEAST = 50
 SEED = 12
 SIDE = (LEAST - SEED) // 2
 #: Cells that a task compares at a time.
 HELD = 1 << 20
+#: Cells whose bytes a task sends at a time, and bytes that go into one suffix array.
+SENT, SHARD_BYTES = 1 << 18, 1 << 21
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 _SLICE = 1 << 22
 _FIELDS = (("anchor", np.uint64), ("content", np.uint64), ("doc", np.int64), ("start", np.int64), ("end", np.int64), ("before", np.uint8), ("after", np.uint8))
@@ -70,17 +73,6 @@ def text_cells(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> l
     return [seeds[at], span_hashes(sums, first, last), np.asarray(rows["doc_id"], np.int64)[doc[first]], first - begin, last - begin, before, after]
 
 
-def open_passages(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Every single passage inside the stretches listed in ``open``."""
-    sums, found = rolling(_VALUES[data]), []
-    for doc, begin, stretches in zip(rows["doc_id"].to_pylist(), offsets.tolist(), rows["open"], strict=False):
-        pairs = np.array([(x["start"], x["end"]) for x in stretches.as_py()], np.int64)
-        starts = np.unique(np.concatenate([np.arange(a, b - LEAST + 1) for a, b in pairs]))
-        content = span_hashes(sums, starts + begin, starts + begin + LEAST)
-        found.append([content, content, np.full(len(starts), doc), starts, starts + LEAST, *np.zeros((2, len(starts)), np.uint8)])
-    return [np.concatenate(x) for x in zip(*found)]
-
-
 def _split(cells: list[np.ndarray]) -> np.ndarray:
     """Sort cells by anchor, content and document in place; which are in the smallest document with their content."""
     order = np.lexsort((cells[2], cells[1], cells[0]))
@@ -104,26 +96,28 @@ def _several(anchor: np.ndarray, side: np.ndarray, doc: np.ndarray) -> np.ndarra
     return out
 
 
-def _spans(cells: list[np.ndarray], keep: np.ndarray, opened: bool) -> Iterator[pa.RecordBatch]:
-    """Stretches (doc_id, start, end) of the chosen cells, those that overlap merged."""
-    doc, start, end = (x[keep] for x in cells[2:5])
+def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches (doc_id, start, end) to remove, those that overlap merged."""
     order = np.lexsort((start, doc))
     doc, start, end = doc[order], start[order], end[order]
-    if not opened and len(doc):
-        new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])  # ends ascend with starts
-        heads = np.flatnonzero(new)
-        doc, start, end = doc[heads], start[heads], end[np.append(heads[1:], len(doc)) - 1]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])  # ends ascend with starts
+    heads = np.flatnonzero(new)
+    if len(doc):
+        yield from _stretches(doc[heads], start[heads], end[np.append(heads[1:], len(doc)) - 1])
+
+
+def _stretches(doc: np.ndarray, start: np.ndarray, end: np.ndarray, anchor: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(doc), 100_000):
         some = slice(at, at + 100_000)
-        yield pa.RecordBatch.from_pydict({"doc_id": doc[some], "start": start[some].astype(np.int32), "end": end[some].astype(np.int32), "open": np.full(len(doc[some]), opened)})
+        yield pa.RecordBatch.from_pydict({"doc_id": doc[some], "start": start[some].astype(np.int32), "end": end[some].astype(np.int32), "anchor": pa.nulls(len(doc[some]), pa.int64()) if anchor is None else anchor[some].astype(np.int64)})
 
 
-def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
-    """Stretches (doc_id, start, end, open) of cells that a smaller document holds.
+def compare_cells(docs: DataFrame) -> DataFrame:
+    """Stretches (doc_id, start, end, anchor) of cells that a smaller document holds.
 
-    ``open`` stretches are of cells that no smaller document holds whole, but
-    which may share passages with cells of other documents.
+    Those with an anchor are cells that no smaller document holds whole, but
+    which may share passages with other cells of that anchor.
     """
     parts = shuffle_partitions(docs)
 
@@ -134,7 +128,7 @@ def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
             cells = [np.concatenate(x) for x in zip(*held)]
             held.clear()
             first = _split(cells)
-            for spans in _spans(cells, ~first, False):  # settled here, only passes through
+            for spans in _spans(*(x[~first] for x in cells[2:5])):  # settled here, only passes through
                 yield pa.RecordBatch.from_pydict({"part": pa.array([int(np.random.default_rng().integers(parts))], pa.int32()), "settled": [True]} | {name: [np.asarray(spans[own]).astype(np.int64).tobytes() if (own := {"doc": "doc_id"}.get(name, name)) in spans.schema.names else b""] for name, _ in _FIELDS})
             cells = [x[first] for x in cells]
             part = (cells[0] % np.uint64(parts)).astype(np.int64)
@@ -146,7 +140,7 @@ def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"part": pa.array(part[bounds[:-1]], pa.int32()), "settled": np.zeros(len(pairs), bool)} | {name: pa.array([x[a:b].tobytes() for a, b in pairs], pa.binary()) for (name, _), x in zip(_FIELDS, small)})
 
         for rows, data, offsets in text_blocks(batches):
-            held.append(cells_of(rows, data, offsets))
+            held.append(text_cells(rows, data, offsets))
             if sum(len(x[0]) for x in held) >= HELD:
                 yield from packed()
         if sum(len(x[0]) for x in held):
@@ -158,7 +152,7 @@ def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
             for row in range(len(batch)):
                 read = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), kind)
                 if batch["settled"][row].as_py():
-                    yield pa.RecordBatch.from_pydict({"doc_id": read("doc", np.int64), "start": read("start", np.int64).astype(np.int32), "end": read("end", np.int64).astype(np.int32), "open": np.zeros(len(read("doc", np.int64)), bool)})
+                    yield pa.RecordBatch.from_pydict({"doc_id": read("doc", np.int64), "start": read("start", np.int64).astype(np.int32), "end": read("end", np.int64).astype(np.int32), "anchor": pa.nulls(len(read("doc", np.int64)), pa.int64())})
                 else:
                     held.append([read(name, {"anchor": np.uint32, "start": np.uint32, "end": np.uint8}.get(name, kind)) for name, kind in _FIELDS])
         if held:
@@ -167,12 +161,88 @@ def compare(docs: DataFrame, cells_of: Callable) -> DataFrame:
             cells[3] = cells[3].astype(np.int64)
             cells[4] = cells[3] + cells[4]
             first = _split(cells)
-            yield from _spans(cells, ~first, False)
+            yield from _spans(*(x[~first] for x in cells[2:5]))
             cells = [x[first] for x in cells]
-            yield from _spans(cells, _several(cells[0], cells[5], cells[2]) | _several(cells[0], cells[6], cells[2]), True)
+            unclear = _several(cells[0], cells[5], cells[2]) | _several(cells[0], cells[6], cells[2])
+            yield from _stretches(*(cells[i][unclear] for i in (2, 3, 4, 0)))
 
     schema = "part int, settled boolean, " + ", ".join(f"{name} binary" for name, _ in _FIELDS)
-    return docs.mapInArrow(dealt, schema).repartitionById(parts, "part").mapInArrow(met, "doc_id long, start int, end int, open boolean")
+    return docs.mapInArrow(dealt, schema).repartitionById(parts, "part").mapInArrow(met, "doc_id long, start int, end int, anchor long")
+
+
+def _gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The given pieces of ``data``, one behind the other."""
+    before = np.cumsum(sizes) - sizes
+    return data[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+
+
+def _shared(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Passages of the cells in ``data`` that a cell of a smaller document holds too."""
+    place = np.cumsum(size, dtype=np.int64) - size
+    order = np.argsort(anchor, kind="stable")
+    edges = np.flatnonzero(np.append(True, anchor[order][1:] != anchor[order][:-1]))
+    edges, sums = np.append(edges, len(order)), np.append(0, np.cumsum(size[order], dtype=np.int64))
+    first = 0
+    while first < len(edges) - 1:
+        last = max(first + 1, int(np.searchsorted(sums[edges], sums[edges[first]] + SHARD_BYTES, "right")) - 1)
+        cells = order[edges[first] : edges[last]]
+        first = last
+        sizes = size[cells].astype(np.int64)
+        ends = np.cumsum(sizes + 1)
+        text = np.zeros(ends[-1], np.uint16)
+        inside = np.ones(len(text), bool)
+        inside[ends - 1] = False
+        text[inside] = _gathered(data, place[cells], sizes).astype(np.uint16) + 1
+        sorted_ = suffix_array(text)
+        new = common_prefixes(text, sorted_)[sorted_] < LEAST
+        heads = np.flatnonzero(new)
+        counts = np.diff(np.append(heads, len(text)))
+        sorted_, group = sorted_[np.repeat(counts > 1, counts)], counts[counts > 1]
+        if len(group):
+            cell = np.searchsorted(ends, sorted_, "right")
+            owner = doc[cells[cell]]
+            later = owner > np.repeat(np.minimum.reduceat(owner, np.cumsum(group) - group), group)
+            cell, at = cell[later], sorted_[later]
+            at = at - (ends - sizes - 1)[cell] + start[cells[cell]]
+            yield from _spans(owner[later], at, at + LEAST)
+
+
+def compare_passages(docs: DataFrame) -> DataFrame:
+    """Stretches (doc_id, start, end) of passages that a smaller document holds, in the cells listed in ``open``."""
+    parts = shuffle_partitions(docs)
+    kinds = {"anchor": np.uint32, "doc": np.int64, "start": np.uint32, "size": np.uint8, "data": np.uint8}
+
+    def dealt(batches):
+        held: list[list[np.ndarray]] = []
+
+        def packed():
+            anchor, doc, start, size, data = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            part = (mixed(anchor.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((anchor, part))
+            place = np.cumsum(size, dtype=np.int64) - size
+            bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                some = order[a:b]
+                found = (anchor[some], doc[some], start[some], size[some], _gathered(data, place[some], size[some].astype(np.int64)))
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part[some[0]]], pa.int32())} | {name: pa.array([x.astype(kind).tobytes()], pa.binary()) for (name, kind), x in zip(kinds.items(), found)})
+
+        for rows, data, offsets in text_blocks(batches):
+            owner = np.repeat(np.arange(len(rows)), np.asarray(rows["open"].value_lengths()))
+            start, end, anchor = (np.asarray(x) for x in rows["open"].flatten().flatten())
+            held.append([anchor.astype(np.uint32), np.asarray(rows["doc_id"])[owner], start, end - start, _gathered(data, offsets[owner] + start, (end - start).astype(np.int64))])
+            if sum(len(x[0]) for x in held) >= SENT:
+                yield from packed()
+        if held:
+            yield from packed()
+
+    def met(batches):
+        held = [[np.frombuffer(x.as_buffer(), kind) for x in batch[name]] for batch in batches for name, kind in kinds.items()]
+        if held:
+            yield from _shared(*(np.concatenate([x for column in held[i :: len(kinds)] for x in column]) for i in range(len(kinds))))
+
+    schema = "part int, " + ", ".join(f"{name} binary" for name in kinds)
+    return docs.mapInArrow(dealt, schema).repartitionById(parts, "part").mapInArrow(met, "doc_id long, start int, end int, anchor long")
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -180,11 +250,10 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
     ``docs`` must not have null ids.
     """
-    cells = stored(compare(docs, text_cells), "passage-cells")
-    pairs = F.collect_list(F.struct("start", "end"))
-    unclear = docs.join(cells.where("open").groupBy("doc_id").agg(pairs.alias("open")), "doc_id")
-    found = cells.where("not open").unionByName(compare(unclear, open_passages).where("not open"))
-    return found.groupBy("doc_id").agg(pairs.alias("spans"))
+    cells = stored(compare_cells(docs), "passage-cells")
+    listed = cells.where("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "anchor")).alias("open"))
+    found = cells.where("anchor is null").unionByName(compare_passages(docs.join(listed, "doc_id")))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
