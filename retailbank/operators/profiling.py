@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailbank.operators.ranking import ranks_within_groups
+from retailbank.operators.ranking import value_positions
 from retailbank.sources.literal import literal_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -94,21 +94,21 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
 
     With sorted values x0..x(n-1), quantile p sits at position (n - 1) * p
     between its two neighbours (the rule pandas and NumPy use by default).
-    Values are ranked within their column with a range shuffle (see
-    :func:`ranks_within_groups`), and only the two rows around each
-    position are read back.  Output columns are
+    Rows are counted per distinct value before the values are ordered (see
+    :func:`value_positions`), and only the values around each position
+    are read back.  Output columns are
     ``column_name`` and ``q0``, ``q1``, ... in the order of
     ``probabilities``; a column without values has no row.
     """
     stacked = _stack_values(df, cols)
-    ranked = ranks_within_groups(stacked, "column_name", ["value"], rank="_r", size="_n")
+    ranked = value_positions(stacked, "column_name", "value")
     aggs = []
     for i, p in enumerate(probabilities):
         pos = (F.col("_n") - 1) * F.lit(p)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [
-            F.max(F.when(F.col("_r") == lo, F.col("value"))).alias(f"_lo{i}"),
-            F.max(F.when(F.col("_r") == hi, F.col("value"))).alias(f"_hi{i}"),
+            F.max(F.when(_holds(lo), F.col("value"))).alias(f"_lo{i}"),
+            F.max(F.when(_holds(hi), F.col("value"))).alias(f"_hi{i}"),
             F.first(pos - lo).alias(f"_frac{i}"),
         ]
     picked = ranked.filter(_near_any(probabilities)).groupBy("column_name").agg(*aggs)
@@ -121,11 +121,15 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
     )
 
 
+def _holds(position):
+    return position.between(F.col("_first"), F.col("_last"))
+
+
 def _near_any(probabilities: Sequence[float]):
     cond = F.lit(False)
     for p in probabilities:
         pos = (F.col("_n") - 1) * F.lit(p)
-        cond = cond | (F.col("_r") == F.floor(pos)) | (F.col("_r") == F.ceil(pos))
+        cond = cond | _holds(F.floor(pos)) | _holds(F.ceil(pos))
     return cond
 
 

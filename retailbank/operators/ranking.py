@@ -128,6 +128,39 @@ def ranks_within_groups(
     )
 
 
+def value_positions(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Where each distinct ``value`` lies among the sorted rows of its ``group``.
+
+    Returns ``group``, ``value``, ``_first`` and ``_last`` (zero-based
+    positions) and ``_n`` (rows of the group).  Rows are counted per value
+    before anything is sorted, so a value that very many rows share is one
+    row here.  ``group`` must not be null and should have few values.
+    """
+    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    pinned = pin(counted.repartitionByRange(group, value)).withColumn("_part", F.spark_partition_id())
+    # Windows over one row per partition and group, then within single partitions.
+    cells = pinned.groupBy("_part", group).agg(F.sum("_rows").alias("_cell"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = cells.select(
+        "_part",
+        group,
+        F.coalesce(F.sum("_cell").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_cell").over(Window.partitionBy(group)).alias("_n"),
+    )
+    up_to = F.sum("_rows").over(Window.partitionBy("_part", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        pinned.withColumn("_up_to", up_to)
+        .join(F.broadcast(placed), ["_part", group])
+        .select(
+            group,
+            value,
+            (F.col("_before") + F.col("_up_to") - F.col("_rows")).alias("_first"),
+            (F.col("_before") + F.col("_up_to") - 1).alias("_last"),
+            "_n",
+        )
+    )
+
+
 def ntile_by_group(
     df: DataFrame, group: str, order_by: Sequence[str | Column], buckets: int, name: str
 ) -> DataFrame:

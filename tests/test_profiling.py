@@ -35,6 +35,16 @@ def test_quartiles_of_one_to_four(spark):
     assert (r["count"], r["mean"], round(r["std"], 2), r["p25"], r["p50"], r["p75"]) == (4, 2.5, 1.29, 1.75, 2.5, 3.25)
 
 
+def test_quartiles_where_most_rows_share_a_value(spark):
+    values = [50_000] * 300 + list(range(1, 80)) + list(range(60_000, 60_040))
+    df = spark.createDataFrame([(v,) for v in values], "income long")
+    plan = profiling.value_positions(df.selectExpr("'income' AS name", "income"), "name", "income")
+    assert plan.count() == len(set(values))
+    row = profiling.numeric_summary(df, ["income"]).first()
+    s = pd.Series(values)
+    assert (row["p25"], row["p50"], row["p75"]) == tuple(s.quantile([0.25, 0.5, 0.75]))
+
+
 def test_approx_quartiles_are_values_within_rank_bounds(spark):
     values = list(range(0, 20000, 3))
     df = spark.createDataFrame([(v,) for v in values], "v int")
