@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from retailbank import schemas
-from retailbank.plans import load
+from retailbank.plans import delivery, load
 from retailbank.sources import warehouse_store as store
 
 
@@ -118,3 +118,19 @@ def test_fact_append_continues_keys(spark):
     got = sorted((r["transaction_key"], r["transaction_id"]) for r in fact.collect())
     assert [k for k, _ in got] == [1, 2, 3, 4] and sorted(i for _, i in got) == [1, 2, 3, 3]
     assert {r["transaction_id"] for r in fact.filter(F.col("transaction_key") <= 2).collect()} == {1, 2}
+
+
+def test_repeated_delivery_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    load.load_warehouse(spark, _extracts(spark, [(5, "Eve", dt.date(2023, 1, 1))]), None, root).collect()
+    customer = ["customer_id,account_number,customer_name,email,phone,age,employment_status,account_type,current_balance,credit_score,credit_tier,annual_income,has_active_loan,mortgage_balance,overdraft_protection,is_online_banking_active,last_transaction_amount,risk_score,account_created_date",
+                "9,A9,Kim,k@x.test,555,44,Employed,Savings,1,700,Good,1,True,0,False,True,1,0.1,2024-06-01"]
+    feed = ["transaction_id,customer_id,txn_date,category,amount,channel", "1,9,2024-07-01,Dining,-1.00,ATM", "2,5,2024-07-02,Fees,-2.00,ATM", "3,5,2024-07-02,Fees,oops,ATM"]
+    lines = [(name, i + 1, line) for name, part in (("customers_a.csv", customer), ("transactions_a.csv", feed)) for i, line in enumerate(part)]
+    landed = spark.createDataFrame(lines, schemas.LANDING_LINES)
+    first = sorted(delivery.load_delivery(spark, landed, root, load_id="july").collect())
+    assert [tuple(row) for row in first] == [("dim_customer", 1, 0, 0, 1), ("fact_transaction", 2, 1, 0, 2)]
+    stored = {name: sorted(df.collect()) for name, df in store.warehouse_tables(spark, root).items() if name != "dim_date"}
+    assert sorted(delivery.load_delivery(spark, landed, root, load_id="july").collect()) == first
+    assert {name: sorted(df.collect()) for name, df in store.warehouse_tables(spark, root).items() if name != "dim_date"} == stored
+    assert {row["customer_id"] for row in stored["dim_customer"]} == {5, 9}
