@@ -99,8 +99,13 @@ def customer_profile(extracts: DataFrame, order_by: tuple[str, ...] = ("extract_
     delivered credit tier is kept as delivered.  Email, phone, the last
     transaction amount and the extract date are dropped.
     """
-    first = first_extract(extracts, order_by)
-    return first.select(
+    return dimension_attributes(first_extract(extracts, order_by))
+
+
+def dimension_attributes(rows: DataFrame, *keep: str) -> DataFrame:
+    """Extract rows with the columns of the customer dimension, after those in ``keep``."""
+    return rows.select(
+        *keep,
         "customer_id",
         "account_number",
         "customer_name",

@@ -87,6 +87,18 @@ def run_ingest_transaction_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.transaction_lines(tables.landing_lines(spark, folder)).rows
 
 
+def run_read_customer_files(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed customer rows of whole delivered files, numbered by ``record_no``.
+
+    Records that cannot be read are written to the ``quarantine`` folder with
+    their file, number and reason; by default to a new scratch folder.
+    """
+    parsed = csv_lines.customer_files(tables.customer_files(spark, folder)).pinned()
+    bad = parsed.quarantine.withColumnsRenamed({"line_no": "record_no", "line": "record"})
+    bad.write.parquet(quarantine or scratch_path(spark, "quarantine"))
+    return parsed.rows.withColumnRenamed("line_no", "record_no")
+
+
 def run_load_csv_delivery(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the extract and feed, then the landed CSV delivery on top."""
     root = root or scratch_path(spark, "warehouse")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retailbank import schemas
 from retailbank.functions import labels
-from retailbank.operators import cohorts, lifecycle, profiling, rfm, spending, warehouse
+from retailbank.operators import cohorts, lifecycle, profiling, rfm, spending, unusual, warehouse
 from retailbank.sources import tables
 
 AS_OF = schemas.DEFAULT_AS_OF
@@ -255,3 +255,9 @@ def run_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.value_counts(customers, VALUE_COUNT_COLUMNS).orderBy(
         "column_name", F.desc("count"), "value"
     )
+
+
+def run_unusual_spending(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions far above what the customer usually spends, for fraud review."""
+    txns, customers = report_inputs(spark, folder)
+    return unusual.unusual_spending(txns, customers)

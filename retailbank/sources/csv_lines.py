@@ -58,6 +58,11 @@ _LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
 # Applied to the line with a comma in front, so that every match takes a character, empty fields included.
 _FIELDS = f",({_FIELD})"
 
+# A record of a whole file, up to a line break outside quotes.  A quote never closed takes the rest of the file.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"[^,\r\n]*+|\z)'
+_CELL = rf'(?:{_QUOTED}|[^",\r\n][^,\r\n]*+|)'
+_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r\n|\r|\n|\z)"
+
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _PLAIN_AMOUNT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -130,14 +135,19 @@ def parse_lines(
     clean = lines.select(
         "file_name", "line_no", F.regexp_replace(F.col("line"), "\r$", "").alias("line")
     )
-    headers = clean.filter(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(
-            F.split(F.regexp_replace(F.col("line"), "^﻿", ""), ","),
-            lambda h: F.lower(F.trim(F.regexp_replace(h, '"', ""))),
-        ).alias("_header"),
-    )
+    headers = clean.filter(F.col("line_no") == 1).select("file_name", _header_names(F.col("line")).alias("_header"))
     body = clean.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")).join(headers, "file_name", "left")
+    return _parse_records(body, columns, required, plain_amount)
+
+
+def _header_names(line: Column) -> Column:
+    """Lower-cased column names of a header line."""
+    names = F.split(F.regexp_replace(line, "^\ufeff", ""), ",")
+    return F.transform(names, lambda h: F.lower(F.trim(F.regexp_replace(h, '"', ""))))
+
+
+def _parse_records(body: DataFrame, columns: T.StructType, required: list[str], plain_amount: bool = False) -> Parsed:
+    """Type the records in ``line``, each with its file's column names in ``_header``."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELDS), 1)
     split = body.select(
         "file_name",
@@ -219,3 +229,26 @@ def transaction_lines(lines: DataFrame) -> Parsed:
         required=["transaction_id", "customer_id", "txn_date", "amount"],
         plain_amount=True,
     )
+
+
+def customer_files(files: DataFrame) -> Parsed:
+    """Customer rows of whole files, given as ``file_name`` and ``content``.
+
+    Quoted fields may hold line breaks, which are kept.  ``line_no`` counts
+    the records after the header from 1, without those that hold only spaces
+    and tabs.  Typing and quarantine follow :func:`customer_lines`; a quote
+    that is never closed makes the rest of its file one ``malformed`` record.
+    A null or empty file has no records.
+
+    Each file is cut into records by the task that reads it.  The records are
+    then spread over all tasks, so that one large file is not typed by one.
+    """
+    found = F.regexp_extract_all("content", F.lit(_RECORD), 1)
+    records = files.select("file_name", F.filter(found, lambda r: r.rlike("[^ \t]")).alias("_records"))
+    body = records.select(
+        "file_name",
+        _header_names(F.try_element_at("_records", F.lit(1))).alias("_header"),
+        F.posexplode("_records").alias("line_no", "line"),
+    ).where("line_no > 0")
+    spread = body.withColumn("line_no", F.col("line_no").cast("long")).repartition("file_name", "line_no")
+    return _parse_records(spread, schemas.CUSTOMER_CSV, required=["customer_id"])

@@ -31,3 +31,8 @@ def transaction_feed(spark: SparkSession, folder: str) -> DataFrame:
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of delivered CSV files (``landing_lines``)."""
     return spark.read.schema(schemas.LANDING_LINES).parquet(table_path(folder, "landing_lines"))
+
+
+def customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole delivered customer CSV files (``customer_files``), one row each."""
+    return spark.read.schema("file_name string, content string").parquet(table_path(folder, "customer_files"))

@@ -7,6 +7,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+from retailbank import schemas
 from retailbank.sources import csv_files, csv_lines, tables
 
 TXN_HEADER = "amount,txn_date,category,transaction_id,channel,customer_id"
@@ -143,3 +144,32 @@ def test_empty_first_field_is_kept_and_long_fields_parse(spark):
     assert parsed.quarantine.count() == 0
     assert rows[1]["channel"] is None and rows[1]["category"] == "Dining"
     assert rows[2]["channel"] == long.replace('""', '"') and rows[2]["category"] is None
+
+
+def test_whole_files_keep_line_breaks_inside_quotes(spark):
+    # Names, numbers and file contents are made up for the test.
+    names = [f.name for f in schemas.CUSTOMER_CSV.fields]
+
+    def record(customer, name, age="30"):
+        values = {"customer_id": customer, "customer_name": name, "age": age}
+        return ",".join(values.get(n, "") for n in names)
+
+    header = ",".join(f'"{n.title()}"' for n in names)
+    long_name = '"' + 'x""\n' * 50_000 + '"'
+    records = [header, record("1", '"Ann\r\nLee, ""A"""'), " \t", record("2", "Bo"), record("3", "Cy", "old"), record("", "Di"), record("4", long_name), "5,6"]
+    files = [
+        ("customers_a.csv", "\r\n".join(records)),
+        ("customers_b.csv", "\n".join([header, record("7", '"NA"'), record("8", '"never closed'), record("9", "Ed")]) + "\n"),
+        ("customers_c.csv", ""),
+        ("customers_d.csv", None),
+    ]
+    parsed = csv_lines.customer_files(spark.createDataFrame(files, "file_name string, content string"))
+    rows = {(r["file_name"][10], r["line_no"]): (r["customer_id"], r["customer_name"]) for r in parsed.rows.collect()}
+    assert rows == {
+        ("a", 1): (1, 'Ann\r\nLee, "A"'),
+        ("a", 2): (2, "Bo"),
+        ("a", 5): (4, 'x"\n' * 50_000),
+        ("b", 1): (7, None),
+    }
+    bad = {(r["file_name"][10], r["line_no"]): r["reason"] for r in parsed.quarantine.collect()}
+    assert bad == {("a", 3): "bad_age", ("a", 4): "null_customer_id", ("a", 6): "field_count", ("b", 2): "malformed"}

@@ -40,6 +40,7 @@ JOBS = {
     "histogram": reports.run_histogram,
     "distribution_markers": reports.run_distribution_markers,
     "value_counts": reports.run_value_counts,
+    "unusual_spending": reports.run_unusual_spending,
 }
 
 
