@@ -26,19 +26,24 @@ from retailbank.functions import calendar, exact, labels
 from retailbank.sources.literal import literal_table
 
 
-def customer_activity(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Per known customer, over rows of every sign: first and last date, count, spend.
+def activity_by_customer(txns: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Per customer, over rows of every sign: first and last date, count, spend.
 
     ``total_spend`` is the exact sum of absolute amounts of rows below zero,
-    null (not 0) for a customer without spending rows.
+    null (not 0) for a customer without spending rows.  Customers are not
+    checked; the reports that join their attributes drop unknown ones there.
     """
-    activity = txns.groupBy(key).agg(
+    return txns.groupBy(key).agg(
         F.min("txn_date").alias("first_txn_date"),
         F.max("txn_date").alias("last_txn_date"),
         F.count(F.lit(1)).alias("total_transactions"),
         exact.to_money(exact.cents_sum(F.when(F.col("amount") < 0, -F.col("amount")))).alias("total_spend"),
     )
-    return activity.join(customers.select(key), key, "left_semi")
+
+
+def customer_activity(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
+    """:func:`activity_by_customer` of the known customers."""
+    return activity_by_customer(txns, key).join(customers.select(key), key, "left_semi")
 
 
 def churn_flags(

@@ -39,7 +39,7 @@ def run_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
 def run_churn_flags(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Churn status of every transacting customer, longest idle first."""
     txns, customers = report_inputs(spark, folder)
-    activity = lifecycle.customer_activity(txns, customers)
+    activity = lifecycle.activity_by_customer(txns)
     return lifecycle.churn_flags(activity, customers, as_of).orderBy(
         F.desc("days_since_last_txn"), "customer_id"
     )
@@ -48,20 +48,20 @@ def run_churn_flags(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -
 def run_churn_status_counts(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Transacting customers per churn status."""
     txns, customers = report_inputs(spark, folder)
-    churn = lifecycle.churn_flags(lifecycle.customer_activity(txns, customers), customers, as_of)
+    churn = lifecycle.churn_flags(lifecycle.activity_by_customer(txns), customers, as_of)
     return lifecycle.churn_status_counts(churn).orderBy(F.desc("customers"), "churn_status")
 
 
 def run_customer_tenure(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Tenure in completed months and transactions per month of each transacting customer."""
     txns, customers = report_inputs(spark, folder)
-    return lifecycle.customer_tenure(lifecycle.customer_activity(txns, customers), customers, as_of)
+    return lifecycle.customer_tenure(lifecycle.activity_by_customer(txns), customers, as_of)
 
 
 def run_cross_sell(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Loan cross-sell targets, best credit score and income first."""
     txns, customers = report_inputs(spark, folder)
-    activity = lifecycle.customer_activity(txns, customers)
+    activity = lifecycle.activity_by_customer(txns)
     return lifecycle.cross_sell(activity, customers, as_of).orderBy(
         F.desc("credit_score"), F.desc("annual_income"), "customer_id"
     )
@@ -70,7 +70,7 @@ def run_cross_sell(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) ->
 def run_credit_by_churn(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Mean credit score per churn status, four rows in risk order."""
     txns, customers = report_inputs(spark, folder)
-    churn = lifecycle.churn_flags(lifecycle.customer_activity(txns, customers), customers, as_of)
+    churn = lifecycle.churn_flags(lifecycle.activity_by_customer(txns), customers, as_of)
     return lifecycle.credit_by_churn(churn, customers).orderBy("status_order")
 
 
@@ -220,8 +220,11 @@ VALUE_COUNT_COLUMNS = ["segment", "account_type", "employment_status"]
 
 
 def run_missing_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Null count per customer-dimension column that has nulls."""
-    customers = warehouse.dim_customer(tables.customer_extracts(spark, folder))
+    """Null count per customer-dimension column that has nulls.
+
+    The surrogate key is never null, so customers are not numbered for this.
+    """
+    customers = warehouse.customer_profile(tables.customer_extracts(spark, folder))
     return profiling.missing_values(customers)
 
 

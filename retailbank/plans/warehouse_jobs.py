@@ -142,7 +142,7 @@ def run_table_profile(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF)
     built = built_tables(spark, folder)
     txns, customers = report_inputs(spark, folder)
     scores = rfm.rfm_scores(rfm.rfm_metrics(txns, customers, as_of))
-    churn = lifecycle.churn_flags(lifecycle.customer_activity(txns, customers), customers, as_of)
+    churn = lifecycle.churn_flags(lifecycle.activity_by_customer(txns), customers, as_of)
     return profiling.table_profile(
         [
             ("dim_customer", built["dim_customer"]),
