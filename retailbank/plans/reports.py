@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retailbank import schemas
 from retailbank.functions import labels
-from retailbank.operators import cohorts, lifecycle, profiling, rfm, spending, unusual, warehouse
+from retailbank.operators import clusters, cohorts, lifecycle, profiling, rfm, spending, unusual, warehouse
 from retailbank.sources import tables
 
 AS_OF = schemas.DEFAULT_AS_OF
@@ -264,3 +264,8 @@ def run_unusual_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions far above what the customer usually spends, for fraud review."""
     txns, customers = report_inputs(spark, folder)
     return unusual.unusual_spending(txns, customers)
+
+
+def run_customer_clusters(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Five groups of spending customers by behaviour, to compare with the fixed segments."""
+    return clusters.customer_clusters(run_rfm_metrics(spark, folder, as_of))
