@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from retailbank.llm.stored import stored
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is tied to one smaller node only, and that one to none."""
+    ties = links.unionByName(links.select(F.col("dst").alias("src"), "dst"))
+    return ties.groupBy("src").agg(F.min("dst").alias("low"), F.max("dst").alias("high")).where("low <> high").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (src, dst); a component is named after its smallest node.
 
@@ -19,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where("src is not null and dst is not null and src <> dst").distinct()
     links = stored(links, "links")
-    while not links.join(links.select(F.col("src").alias("dst")), "dst", "left_semi").isEmpty():
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         nearest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
         larger = both.where("dst > src").join(nearest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()

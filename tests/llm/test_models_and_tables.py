@@ -62,6 +62,12 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 2 for i in [2, *range(100, 131)]} | {i: 5 for i in [5, *range(40, 60)]}
 
 
+def test_components_joined_through_a_larger_node(spark):
+    for links in ([(3, 1), (3, 2)], [(2, 3), (3, 4), (4, 5), (5, 1)]):
+        got = [tuple(row) for row in components(spark.createDataFrame(links, "src long, dst long")).collect()]
+        assert sorted(got) == [(node, 1) for node in sorted({node for link in links for node in link})]
+
+
 def test_vector_search_is_exact(spark):
     draw = np.random.default_rng(1)
     vectors = {i: draw.normal(size=6).round(1) for i in range(300)} | {i: np.ones(6) for i in range(300, 320)}
