@@ -94,10 +94,11 @@ class LineRuns:
         return batch.where("owner is not null or first < other").select("key", F.coalesce("owner", "first").alias("owner"))
 
 
-def repeated_lines(docs: DataFrame, batches: int = 3, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, batches: int = 4, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per document that loses lines: ``doc_id`` and ``keys``, the keys of the lines to drop.
 
-    The documents arrive in ``batches`` ranges of ids in ascending order.
+    The documents arrive in ``batches`` ranges of ids in ascending order.  The
+    last batch adds no run, so runs are merged from ``fan_out`` + 1 batches on.
     """
     keys = stored(line_keys(docs, min_chars), "line-keys")
     low, high = keys.agg(F.min("doc_id"), F.max("doc_id")).first()
@@ -111,7 +112,7 @@ def repeated_lines(docs: DataFrame, batches: int = 3, min_chars: int = MIN_CHARS
     return dropped.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
-def dedup_lines(docs: DataFrame, batches: int = 3, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, batches: int = 4, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, and ``n_lines`` and ``n_dropped``.
 
     A line whose key is in several documents stays only in the one with the

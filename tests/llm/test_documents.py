@@ -60,6 +60,19 @@ def test_repeated_lines_stay_in_the_first_document(docs, texts):
     assert sum(row["n_dropped"] for row in rows)
 
 
+def test_runs_of_line_keys_are_merged_unasked(docs, monkeypatch):
+    made = []
+
+    class Watched(line_dedup.LineRuns):
+        def __init__(self):
+            super().__init__()
+            made.append(self)
+
+    monkeypatch.setattr(line_dedup, "LineRuns", Watched)
+    line_dedup.repeated_lines(docs)
+    assert [len(level) for level in made[0].levels] == [0, 1]
+
+
 def test_near_duplicate_groups_match_all_pairs(docs, texts):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", _low(text))
