@@ -20,6 +20,8 @@ _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _CANONICAL = r"""(?is)<link\s(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\s(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+_BASE = r"""(?is)<base\s[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def host_of(url: Column) -> Column:
     """Host with A to Z in lower case; empty for a null url and one without ``://``."""
@@ -36,18 +38,36 @@ def address_of(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path_of(url), F.regexp_extract(url, _PARTS, 3)))
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The whole URL that ``target`` names in a page at ``base``, ``./`` and ``../`` followed; its scheme may differ."""
+    path, query = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(\?[^#]*)?", 1)
+    folder = F.regexp_extract(path_of(base), r"(?s)^.*/", 0)
+    full = F.when(path.startswith("/"), path).when(folder == "", F.concat(F.lit("/"), path)).otherwise(F.concat(folder, path))
+    steps = F.split(F.regexp_replace(full, r"/\.\.?\z", "$0/"), "/")
+    kept = F.aggregate(
+        F.slice(steps, 2, F.size(steps)),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    same_page = F.concat(path_of(base), F.when(query != "", query).otherwise(F.regexp_extract(base, _PARTS, 3)))
+    own = F.when(path == "", same_page).otherwise(F.concat(F.lit("/"), F.array_join(kept, "/"), query))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .otherwise(F.concat(F.lit("http://"), host_of(base), own))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (src, dst) between addresses: canonical links and refresh redirects found in ``html``.
 
-    A target may be a whole URL or a path on the page's own host.
+    A target may be a whole URL or relative to the page, or to the page's
+    ``base`` element if it has one.
     """
-    targets = pages.select("url", F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))).alias("target"))
-    whole = (
-        F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "target"))
-        .otherwise(F.col("target"))
-    )
-    return targets.where("target <> ''").select(address_of(F.col("url")).alias("src"), address_of(whole).alias("dst"))
+    found = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
+    targets = pages.select("url", F.regexp_extract("html", _BASE, 1).alias("base"), F.explode(found).alias("target")).where("target <> ''")
+    based = targets.withColumn("base", resolved(F.col("base"), F.col("url")))
+    return based.select(address_of(F.col("url")).alias("src"), address_of(resolved(F.col("target"), F.col("base"))).alias("dst"))
 
 
 def fitting_rules(addresses: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:

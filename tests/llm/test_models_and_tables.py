@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from urllib.parse import urldefrag, urljoin
 
 import numpy as np
 
@@ -56,6 +57,14 @@ def test_url_verdicts(spark):
     assert got[2] == ("alias.org", "/a", None, "block") and got[7][3] == "block"
 
 
+def test_relative_links_are_resolved(spark):
+    page = "http://a.org/x/y/p.html?q=1"
+    targets = ["page2.html", "../a", "./", "..", "../../../top", "/r/./s/../t", "?n=2", "#part", "//b.org/c", "https://c.org/d", "a/b/../c?x=../y"]
+    rows = [(url, f'{base}<link rel="canonical" href="{target}">', urljoin(urljoin(url, href), target)) for url in (page, "http://a.org") for base, href in (("", ""), ('<base href="../z/">', "../z/")) for target in targets if target != "#part" or url == page]
+    links = url_filter.page_links(spark.createDataFrame([row[:2] for row in rows], "url string, html string")).collect()
+    assert [row["dst"] for row in links] == [urldefrag(want)[0].split("://")[1] for *_, want in rows]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(5, i) for i in range(40, 60)] + [(7, 7), (None, 3), (130, 2)]
     got = {row["node"]: row["component"] for row in components(spark.createDataFrame(links, "src long, dst long")).collect()}
