@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ RULES = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 RULE_VERSION = 1
+LEDGER = "blob binary, rule_version int, n_assign long, n_access long, n_hex long, spans string"
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -53,7 +55,7 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rule_versi
             spans = pa.array([",".join(f"{kind}:{start}:{end}" for kind, start, end in own) for own in found], pa.string())
             yield pa.RecordBatch.from_pydict({"blob": batch["blob"], "rule_version": pa.array([rule_version] * len(found), pa.int32()), **counts, "spans": spans})
 
-    rows = named.unionByName(unnamed).mapInArrow(scanned, "blob binary, rule_version int, n_assign long, n_access long, n_hex long, spans string")
+    rows = named.unionByName(unnamed).mapInArrow(scanned, LEDGER)
     return rows.dropDuplicates(["blob"])
 
 
@@ -68,9 +70,26 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame, rule_version: int =
     return blobs.join(known, "blob").drop("blob")
 
 
-def document_secrets(spark, folder: str) -> DataFrame:
-    """Secrets in every row of the ``documents`` table, with the SHA-256 of the list of spans."""
+def kept_ledger(versions: DataFrame, path: str) -> DataFrame:
+    """The ledger in folder ``path``, begun if missing, after adding the texts of ``versions`` that it lacks."""
+    reader = versions.sparkSession.read.schema(LEDGER)
+    try:
+        known = reader.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    scan_unseen(versions, known).write.mode("append").parquet(path)
+    return reader.parquet(path).dropDuplicates(["blob", "rule_version"])  # two runs at once may add the same text
+
+
+def document_secrets(spark, folder: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every row of the ``documents`` table, with the SHA-256 of the list of spans.
+
+    With ``ledger_path``, texts that earlier runs added to that ledger are not
+    scanned again; without it, every distinct text is scanned.
+    """
     versions = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").alias("path"), "text")
-    ledger = stored(scan_unseen(versions), "secret-ledger")
+    ledger = kept_ledger(versions, ledger_path) if ledger_path else stored(scan_unseen(versions), "secret-ledger")
     found = secrets_by_path(versions, ledger)
     return found.select(F.col("path").alias("doc_id"), "n_assign", "n_access", "n_hex", F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")

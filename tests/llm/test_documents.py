@@ -148,6 +148,17 @@ def test_secrets_are_scanned_once_and_found_on_every_path(spark):
     assert secret_scan.scan_unseen(later, ledger, rule_version=2).count() == 5
 
 
+def test_a_kept_ledger_spares_later_runs_the_known_texts(spark, tmp_path):
+    # made-up credentials
+    texts, ledger = ["password=letmein1", "token: abcdef123", "plain"], str(tmp_path / "ledger")
+    for day, (known, rows) in enumerate([(2, texts[:2]), (3, texts[1:]), (3, texts)]):
+        folder = str(tmp_path / f"day{day}")
+        spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+        found = secret_scan.document_secrets(spark, folder, ledger).collect()
+        assert sorted(found) == sorted(secret_scan.document_secrets(spark, folder).collect()) and len(found) == len(rows)
+        assert spark.read.parquet(ledger).count() == known
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     for result in (line_dedup.dedup_lines(none), jaccard.near_duplicates(none), passages.remove_repeats(none), packing.pack_documents(none), secret_scan.scan_unseen(none.withColumnRenamed("doc_id", "path"))):
