@@ -20,11 +20,6 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 
 
-def as_batches(rows: dict[str, object]) -> pa.RecordBatch:
-    """A record batch of the given columns."""
-    return pa.RecordBatch.from_pydict(rows)
-
-
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield (rows, bytes, offsets): row ``i`` holds ``bytes[offsets[i]:offsets[i + 1]]``.
 
