@@ -13,6 +13,7 @@ of that length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -20,38 +21,58 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailbank.llm.stored import stored
 
 CAPACITY = 2048
 END_ID = 0
+#: Sizes that large lengths are rounded up to.
+GROUPS = 64
+#: Lots of batches whose pieces are first counted on their own.
+LOTS = 4096
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache
-def encoder(ranks_file: str):
-    """A function from a text to its token ids."""
+def encoder(tokenizer: str):
+    """A function from a text to the ids that the tokenizer ``<tokenizer>.json`` gives it.
+
+    Its ranks, in ``<tokenizer>.tiktoken``, do the same several times faster,
+    but not for white space of some 100,000 characters on end; such texts take
+    the slower way.  A special token's name in a text becomes that token.
+    """
     import tiktoken
+    import tokenizers
 
-    with open(ranks_file, "rb") as lines:
+    with open(f"{tokenizer}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(f"{tokenizer}.json", encoding="utf-8") as description:
+        special = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids_of(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return tokenizers.Tokenizer.from_file(f"{tokenizer}.json").encode(text, add_special_tokens=False).ids
+
+    return ids_of
 
 
-def tokenised(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def tokenised(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of every document: doc_id, piece, start, length, ids, and ``batch`` and ``nth``.
 
     A document's ids end with ``END_ID``; a null text has no other.  Only
     longer documents are cut, all pieces but the first being full.  ``nth``
     numbers the pieces of one length within a batch.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
     def cut(batches):
-        ids_of, unique, end = encoder(ranks_file), np.random.default_rng(), [END_ID]
+        ids_of, unique, end = encoder(tokenizer), np.random.default_rng(), [END_ID]
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows, name, seen = [], int(unique.integers(1 << 62)), defaultdict(int)
@@ -183,11 +204,15 @@ def plan(counts: np.ndarray, least: int, groups: int, capacity: int = CAPACITY)
 
 
 def best_plan(counts: np.ndarray, capacity: int = CAPACITY) -> tuple[int, np.ndarray]:
-    """The plan with the fewest sequences over some limits of what is large and numbers of groups."""
+    """The plan with the fewest sequences over some limits of what counts as large.
+
+    Large lengths share ``GROUPS`` sizes, so most are rounded up.  The higher
+    the limit, the more small pieces are left to fill what rounding leaves open.
+    """
     ideal = -(-int((counts * np.arange(len(counts))).sum()) // capacity)
     best = None
-    for least, groups in ((capacity // 32, capacity // 2), (1, capacity)):
-        found = plan(counts, max(least, 1), groups, capacity)
+    for share in (0.125, 0.25, 0.34, 0.45, 0.5):
+        found = plan(counts, int(share * capacity) + 1, GROUPS, capacity)
         best = found if best is None or found[0] < best[0] else best
         if best[0] <= ideal:
             break
@@ -199,9 +224,16 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` must be a stored table, since its numbering must not change.
     """
-    batches = pieces.groupBy("batch", "length").agg(F.count(F.lit(1)).alias("many"))
-    earlier = Window.partitionBy("length").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    batches = stored(batches.withColumn("earlier", F.coalesce(F.sum("many").over(earlier), F.lit(0))), "packing-batches")
+    batches = pieces.groupBy("batch", "length", F.pmod("batch", F.lit(LOTS)).alias("lot")).agg(F.count(F.lit(1)).alias("many"))
+    batches = stored(batches, "packing-counts")
+
+    def before(group: list[str], order: str) -> Column:
+        return F.coalesce(F.sum("many").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # A length that nearly every batch holds is numbered lot by lot.
+    lots = batches.groupBy("length", "lot").agg(F.sum("many").alias("many")).select("length", "lot", before(["length"], "lot").alias("in_lots"))
+    within = batches.withColumn("in_lot", before(["length", "lot"], "batch"))
+    batches = stored(within.join(lots, ["length", "lot"]).withColumn("earlier", F.col("in_lots") + F.col("in_lot")), "packing-batches")
     counts = np.zeros(capacity + 1, np.int64)
     for row in batches.groupBy("length").agg(F.sum("many").alias("many")).collect():  # one row per length
         counts[row["length"]] = row["many"]
@@ -222,18 +254,18 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return numbered.mapInArrow(placed, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept) + "sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Where every piece of every document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     Rows with equal or null ids are packed like any others.
     """
-    pieces = tokenised(docs, ranks_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = tokenised(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return place(stored(pieces, "packing-pieces"), capacity)
 
 
-def packed_sequences(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """The sequences themselves, for training: sequence_id and ``ids``, their token ids as 32-bit numbers."""
-    placed = place(stored(tokenised(docs, ranks_file, capacity), "packing-pieces"), capacity)
+    placed = place(stored(tokenised(docs, tokenizer, capacity), "packing-pieces"), capacity)
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     return placed.groupBy("sequence_id").agg(F.aggregate(parts, F.lit(b""), lambda a, x: F.concat(a, x["ids"])).alias("ids"))
 

@@ -135,6 +135,25 @@ def test_packing_keeps_every_token_and_wastes_little(docs, texts):
     assert {i: sum(x) for i, x in pieces.items()} == {i: len(x) for i, x in ids.items()}
 
 
+def test_special_tokens_and_long_white_space_keep_their_ids(spark):
+    import tokenizers
+
+    known = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two<|endoftext|>", " " * 1_000_000 + "x", "a" + "\n\t" * 400_000, "!" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.tokenised(docs, capacity=1 << 21).collect()
+    assert {row["doc_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in rows} == {i: [*known.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
+
+
+def test_large_lengths_are_rounded_up_and_little_is_wasted():
+    draw = np.random.default_rng(4)
+    for lengths in (draw.integers(1, 2049, 20_000), draw.integers(300, 900, 20_000), draw.geometric(0.004, 20_000).clip(1, 2048)):
+        counts = np.bincount(lengths, minlength=2049)
+        least = max(-(-int(lengths.sum()) // 2048), int((lengths > 1024).sum()))
+        assert len(packing.size_groups(counts, 1025, packing.GROUPS)) <= packing.GROUPS
+        assert packing.best_plan(counts)[0] <= 1.02 * least
+
+
 def test_secrets_are_scanned_once_and_found_on_every_path(spark):
     # made-up credentials
     rows = [(1, "token=abc secret: 'hunter2hunter2'"), (2, "token=abc secret: 'hunter2hunter2'"), (3, None), (4, "AKIA" + "Z9" * 8 + " " + "0f" * 12), (None, "password=letmein1")]
