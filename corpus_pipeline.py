@@ -23,7 +23,7 @@ LEAST_QUALITY = 0.3
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted to the ``labels`` table, does not reject."""
+    """Documents that the classifier, fitted to the ``labels`` table, does not reject, with or without an id."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
@@ -35,19 +35,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
+    """One document, the one with the smallest id, of each group of near duplicates; documents without an id stay."""
     copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the ``benchmark`` table."""
-    leaks = find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), slack=0).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of the ``benchmark`` table; those without an id are told apart by their texts."""
+    named = docs.withColumn("name", F.coalesce("doc_id", F.xxhash64("text")))
+    texts = named.select(F.col("name").alias("doc_id"), "text")
+    leaks = find_benchmark(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), slack=0).where("n_hit > 0").select(F.col("doc_id").alias("name"))
+    return named.join(leaks, "name", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where the pieces of every document go in sequences of 2,048 tokens."""
+    """Where the pieces of every document, with or without an id, go in sequences of 2,048 tokens."""
     return pack_documents(docs)
 
 
