@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailbank.llm.components import components
+from retailbank.llm.stored import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
@@ -62,11 +63,12 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Links (src, dst) between addresses: canonical links and refresh redirects found in ``html``.
 
     A target may be a whole URL or relative to the page, or to the page's
-    ``base`` element if it has one.
+    ``base`` element if it has one.  The few rows with a target are stored
+    before they are resolved, so that every page is searched once.
     """
     found = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     targets = pages.select("url", F.regexp_extract("html", _BASE, 1).alias("base"), F.explode(found).alias("target")).where("target <> ''")
-    based = targets.withColumn("base", resolved(F.col("base"), F.col("url")))
+    based = stored(targets, "page-targets").withColumn("base", resolved(F.col("base"), F.col("url")))
     return based.select(address_of(F.col("url")).alias("src"), address_of(resolved(F.col("target"), F.col("base"))).alias("dst"))
 
 

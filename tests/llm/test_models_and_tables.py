@@ -62,7 +62,12 @@ def test_relative_links_are_resolved(spark):
     targets = ["page2.html", "../a", "./", "..", "../../../top", "/r/./s/../t", "?n=2", "#part", "//b.org/c", "https://c.org/d", "a/b/../c?x=../y"]
     rows = [(url, f'{base}<link rel="canonical" href="{target}">', urljoin(urljoin(url, href), target)) for url in (page, "http://a.org") for base, href in (("", ""), ('<base href="../z/">', "../z/")) for target in targets if target != "#part" or url == page]
     links = url_filter.page_links(spark.createDataFrame([row[:2] for row in rows], "url string, html string")).collect()
-    assert [row["dst"] for row in links] == [urldefrag(want)[0].split("://")[1] for *_, want in rows]
+    assert sorted(row["dst"] for row in links) == sorted(urldefrag(want)[0].split("://")[1] for *_, want in rows)
+
+
+def test_pages_are_searched_for_links_once(spark):
+    links = url_filter.page_links(spark.createDataFrame([("http://a.org/x", '<link rel="canonical" href="y">')], "url string, html string"))
+    assert "html" not in links._jdf.queryExecution().toString() and links.first()["dst"] == "a.org/y"
 
 
 def test_components_of_chains_and_stars(spark):
@@ -89,3 +94,14 @@ def test_vector_search_is_exact(spark):
         want |= {(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)}
     assert {tuple(row) for row in vector_search.nearest(table, table.where("vec_id % 50 = 0")).collect()} == want
     assert vector_search.nearest(table.where("vec_id < 0"), table).isEmpty()
+
+
+def test_vector_search_with_large_components(spark):
+    rows = [(1, [1e7, 3.0]), (2, [256.0, -1.0]), (3, [1e12, 1.0]), (4, [1e12, 1.25]), (5, [1e300, 0.0]), (6, [-2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [max(min(int(np.floor(x * 256)), 2**63), -(2**63)) for x in v] for i, v in rows}
+    want = set()
+    for i, query in whole.items():
+        scores = {j: max(min(sum(a * b for a, b in zip(query, v)), 2**63 - 1), -(2**63)) for j, v in whole.items() if j != i}
+        want |= {(i, rank, j, scores[j]) for rank, j in enumerate(sorted(scores, key=lambda j: (-scores[j], j)), 1)}
+    assert {tuple(row) for row in vector_search.nearest(table, table).collect()} == want
