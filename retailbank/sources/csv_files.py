@@ -79,12 +79,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_customers_csv(spark: SparkSession, path: str):
     """Customer rows of the customer CSV files under ``path``, bound by header name.
 
-    Returns the parse result: typed rows and quarantined lines, as for
-    landed lines (see :mod:`retailbank.sources.csv_lines`).
+    Quoted fields may hold line breaks.  Returns the parse result: typed rows
+    and quarantined records, both numbered from 1 behind the header.
     """
-    from retailbank.sources import csv_lines
+    from retailbank.sources import csv_records
 
-    return csv_lines.parse_lines(read_lines(spark, path), schemas.CUSTOMER_CSV, required=["customer_id"])
+    return csv_records.customer_folder(spark, path)
 
 
 def read_transactions_csv(spark: SparkSession, path: str):

@@ -146,6 +146,17 @@ def _header_names(line: Column) -> Column:
     return F.transform(names, lambda h: F.lower(F.trim(F.regexp_replace(h, '"', ""))))
 
 
+def split_records(text: str) -> Column:
+    """The records of a text that starts outside quotes, without those of only spaces and tabs."""
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r.rlike("[^ \t]"))
+
+
+def parse_records(records: DataFrame, columns: T.StructType, required: list[str]) -> Parsed:
+    """Type whole records (``file_name``, ``line_no``, ``line``), of which number 0 is its file's header."""
+    headers = records.where("line_no = 0").select("file_name", _header_names(F.col("line")).alias("_header"))
+    return _parse_records(records.where("line_no > 0").join(headers, "file_name"), columns, required)
+
+
 def _parse_records(body: DataFrame, columns: T.StructType, required: list[str], plain_amount: bool = False) -> Parsed:
     """Type the records in ``line``, each with its file's column names in ``_header``."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELDS), 1)
@@ -243,8 +254,7 @@ def customer_files(files: DataFrame) -> Parsed:
     Each file is cut into records by the task that reads it.  The records are
     then spread over all tasks, so that one large file is not typed by one.
     """
-    found = F.regexp_extract_all("content", F.lit(_RECORD), 1)
-    records = files.select("file_name", F.filter(found, lambda r: r.rlike("[^ \t]")).alias("_records"))
+    records = files.select("file_name", split_records("content").alias("_records"))
     body = records.select(
         "file_name",
         _header_names(F.try_element_at("_records", F.lit(1))).alias("_header"),
