@@ -13,7 +13,9 @@ large as the number of distinct keys, not the number of facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailbank import schemas
@@ -45,10 +47,29 @@ FOREIGN_KEYS = {
 _RESULT = "table_name string, constraint_name string, violations bigint"
 
 
+def row_rules(table: str) -> dict[str, Column]:
+    """What breaks each not-null and length rule of a table: conditions on single rows."""
+    rules = {f"not_null:{c}": F.col(c).isNull() for c in NOT_NULL.get(table, [])}
+    return rules | {f"length:{c}": F.length(c) > n for c, n in schemas.LENGTH_LIMITS.get(table, {}).items()}
+
+
+def unmatched_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Foreign-key violations of ``fact``: ``constraint_name`` and ``violations``.
+
+    Each key's values are counted before they are looked up, so the lookup is as
+    small as the dimension.
+    """
+    parts = []
+    for column, (dim, key) in FOREIGN_KEYS.items():
+        values = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        missing = values.join(dims[dim].select(F.col(key).alias(column)), column, "left_anti")
+        parts.append(missing.groupBy(F.lit(f"fk:{column}").alias("constraint_name")).agg(F.sum("_n").alias("violations")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _row_rules(table: str, df: DataFrame) -> DataFrame | None:
     """Not-null and length rules of one table, in a single aggregate."""
-    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
-    rules += [(f"length:{c}", F.length(c) > n) for c, n in schemas.LENGTH_LIMITS.get(table, {}).items()]
+    rules = list(row_rules(table).items())
     if not rules:
         return None
     counts = df.agg(*[F.count_if(cond).alias(f"_{i}") for i, (_, cond) in enumerate(rules)])
@@ -83,8 +104,7 @@ def _fact_rules(fact: DataFrame, dims: dict[str, DataFrame]) -> list[DataFrame]:
     """
     key = PRIMARY_KEYS["fact_transaction"]
     fks = [c for c, (dim, _) in FOREIGN_KEYS.items() if dim in dims]
-    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL["fact_transaction"]]
-    rules += [(f"length:{c}", F.length(c) > n) for c, n in schemas.LENGTH_LIMITS["fact_transaction"].items()]
+    rules = list(row_rules("fact_transaction").items())
     sets = [[], [key], *[[c] for c in fks]]
     grouped = fact.groupingSets(sets, key, *fks).agg(
         F.grouping_id().alias("_gid"),

@@ -10,33 +10,36 @@ from retailbank.operators import warehouse
 _VALIDITY = ["customer_id", "version", "valid_from", "valid_to", "is_current"]
 
 
-def _dated_attributes(extracts: DataFrame) -> DataFrame:
-    """One row per customer and extract day, which is in ``valid_from``.
+def daily_rows(extracts: DataFrame) -> DataFrame:
+    """One row per customer and extract day.
 
     Differing rows of one day are settled as in the customer dimension, so the
-    choice is reproducible.
+    choice is reproducible and does not depend on which came first.
     """
     rest = [c for c in extracts.columns if c not in ("customer_id", "extract_date")]
     daily = extracts.groupBy("customer_id", "extract_date").agg(F.min(F.struct(*rest)).alias("_row"))
-    rows = daily.select("customer_id", F.col("extract_date").alias("valid_from"), "_row.*")
-    return warehouse.dimension_attributes(rows, "valid_from")
+    return daily.select("customer_id", "extract_date", "_row.*").select(*extracts.columns)
+
+
+def _dated_attributes(extracts: DataFrame) -> DataFrame:
+    """The dimension's attributes of every customer and extract day, which is in ``valid_from``."""
+    return warehouse.dimension_attributes(daily_rows(extracts).withColumnRenamed("extract_date", "valid_from"), "valid_from")
 
 
 def _versions(dated: DataFrame) -> DataFrame:
-    """Number the runs of equal attributes of each customer, after the version in ``_first`` where it is set."""
-    attributes = [c for c in dated.columns if c not in ("customer_id", "valid_from", "_first")]
+    """Number the runs of equal attributes of each customer."""
+    attributes = [c for c in dated.columns if c not in ("customer_id", "valid_from")]
     by_day = Window.partitionBy("customer_id").orderBy("valid_from")
     state = F.struct(*attributes)
     starts = dated.select(
         "*",
         F.row_number().over(by_day).alias("_position"),
         state.eqNullSafe(F.lag(state).over(by_day)).alias("_same"),
-        F.first("_first").over(by_day).alias("_start"),
     ).where("_position = 1 OR NOT _same")
     following = F.lead("valid_from").over(by_day)
     return starts.select(
         "customer_id",
-        (F.row_number().over(by_day) + F.coalesce("_start", F.lit(1)) - 1).cast("int").alias("version"),
+        F.row_number().over(by_day).cast("int").alias("version"),
         "valid_from",
         F.date_sub(following, 1).alias("valid_to"),
         following.isNull().alias("is_current"),
@@ -52,16 +55,10 @@ def customer_history(extracts: DataFrame) -> DataFrame:
     and ends the day before the next version.  ``valid_to`` is null and
     ``is_current`` true for the last one.
     """
-    return _versions(_dated_attributes(extracts).withColumn("_first", F.lit(None).cast("int")))
-
+    return _versions(_dated_attributes(extracts))
 
-def merge_history(history: DataFrame, extracts: DataFrame) -> DataFrame:
-    """``history`` continued by extracts that are all later than those it was built from.
 
-    The result equals the history of all extracts at once.  Only each
-    customer's current version is compared with the new rows.
-    """
-    current = history.where("is_current").withColumn("_first", F.col("version"))
-    later = _dated_attributes(extracts).withColumn("_first", F.lit(None).cast("int"))
-    continued = _versions(current.drop("version", "valid_to", "is_current").unionByName(later))
-    return history.where("NOT is_current").unionByName(continued)
+def rebuilt_history(history: DataFrame, extracts: DataFrame) -> DataFrame:
+    """``history`` with the customers in ``extracts``, which holds all of their extracts, built anew."""
+    untouched = history.join(extracts.select("customer_id").distinct(), "customer_id", "left_anti")
+    return untouched.select(*history.columns).unionByName(customer_history(extracts))

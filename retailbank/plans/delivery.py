@@ -58,8 +58,8 @@ def load_delivery(spark: SparkSession, lines: DataFrame, root: str, load_id: str
         r["table_name"]: r["n"]
         for r in quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    built = {name: df.count() for name, df in plan.new_rows.items()}
-    accepted = load.validate(plan).limit(1).count() == 0
+    built, violations = load.write_and_check(spark, root, plan, load_id)
+    accepted = not violations
     rows = [
         (
             name,
@@ -73,7 +73,7 @@ def load_delivery(spark: SparkSession, lines: DataFrame, root: str, load_id: str
     summary = spark.createDataFrame(rows, _SUMMARY)
     if accepted:
         summary.write.mode("overwrite").parquet(recorded)
-        load.publish(spark, root, plan, load_id, built)
+        store.commit_load(spark, root, load_id, built)
     return summary
 
 

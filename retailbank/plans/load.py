@@ -86,29 +86,27 @@ def plan_load(
     return LoadPlan(new, after)
 
 
-def validate(plan: LoadPlan) -> DataFrame:
-    """Constraint violations of the rows a planned load adds.
-
-    The added rows of every table are checked, and new facts must
-    reference the dimensions as they will be after the load.  Stored rows
-    are not re-checked: new natural keys are unseen by construction and
-    new surrogate keys start after the largest stored one, so they cannot
-    clash with stored rows.
+def write_and_check(spark: SparkSession, root: str, plan: LoadPlan, load_id: str) -> tuple[dict[str, int], dict[str, int]]:
+    """Write the new rows of every table into the load's folders, which no reader sees yet.
+
+    Returns the rows written per table and the violations per ``table.rule``.
+    Not-null and length rules are counted while the rows are written.  Keys are
+    unique by construction: surrogate keys are row numbers behind the greatest
+    stored one, and new natural keys are grouped and unseen.  Only the foreign
+    keys are read back, one column of the written facts each.
     """
-    refs = {name: plan.after[name] for name in ("dim_date", "dim_category", "dim_customer")}
-    return constraints.constraint_check(dict(plan.new_rows), references=refs)
-
-
-def publish(spark: SparkSession, root: str, plan: LoadPlan, load_id: str, counts: dict[str, int]) -> None:
-    """Write every table's new rows, dimensions first, then the commit record."""
-    for name in store.TABLES:
-        if name not in plan.new_rows:
-            continue
-        rows = plan.new_rows[name]
-        if name == "fact_transaction":
-            rows = store.clustered_fact(rows)
-        store.write_load_part(rows, root, name, load_id)
-    store.commit_load(spark, root, load_id, counts)
+    written, violations = {}, {}
+    for name in (n for n in store.TABLES if n in plan.new_rows):
+        rows = store.clustered_fact(plan.new_rows[name]) if name == "fact_transaction" else plan.new_rows[name]
+        counts = store.write_observed(rows, root, name, load_id, constraints.row_rules(name))
+        written[name] = counts.pop("rows")
+        violations |= {f"{name}.{rule}": broken for rule, broken in counts.items() if broken}
+    if written.get("fact_transaction"):
+        facts = store.read_load_part(spark, root, "fact_transaction", load_id)
+        refs = {name: plan.after[name] for name in ("dim_date", "dim_category", "dim_customer")}
+        for row in constraints.unmatched_keys(facts, refs).collect():  # one row per foreign key at most
+            violations[f"fact_transaction.{row['constraint_name']}"] = row["violations"]
+    return written, violations
 
 
 def _summary(spark: SparkSession, built: dict[str, int], written: dict[str, int]) -> DataFrame:
@@ -129,9 +127,9 @@ def load_warehouse(
 ) -> DataFrame:
     """Load customer extracts and feed rows into the warehouse at ``root``.
 
-    Builds the calendar, categories, customers and facts, validates every
-    constraint before the first write and, on any violation, writes
-    nothing.  Otherwise the new rows of all tables are written and then
+    Builds the calendar, categories, customers and facts and writes them into
+    folders of this load, counting what breaks a rule on the way.  With any
+    violation nothing is published; otherwise the rows of all tables are
     published together.  Re-running a load id that is already published
     changes nothing; re-running one that stopped midway completes it.
     A new load of the same inputs adds no dimension rows and appends all
@@ -147,8 +145,8 @@ def load_warehouse(
         return _summary(spark, written, written)
     current = store.warehouse_tables(spark, root)
     plan = plan_load(spark, current, extracts, feed, dedupe, with_calendar, customer_order)
-    built = {name: df.count() for name, df in plan.new_rows.items()}
-    if validate_rules and validate(plan).limit(1).count() > 0:
+    built, violations = write_and_check(spark, root, plan, load_id)
+    if validate_rules and violations:
         return _summary(spark, built, {})
-    publish(spark, root, plan, load_id, built)
+    store.commit_load(spark, root, load_id, built)
     return _summary(spark, built, built)

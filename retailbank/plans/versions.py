@@ -8,42 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailbank.operators import history
-from retailbank.session import scratch_path
+from retailbank.session import pin, scratch_path
 from retailbank.sources import tables
 from retailbank.sources import warehouse_store as store
 
 _TABLE = "customer_history"
+_EXTRACTS = "customer_extracts"
 
 
-def _merged_through(spark: SparkSession, root: str) -> str | None:
-    """Day of the last extract in the published history, as ISO text."""
+def _merges(spark: SparkSession, root: str) -> list[str]:
+    """Ids of the published merges in their order."""
     done = store.committed_loads(spark, root).where(F.col("table_name") == _TABLE)
-    return done.agg(F.max("load_id")).first()[0]
+    return sorted(row["load_id"] for row in done.select("load_id").collect())
+
+
+def _part(root: str, table: str, merge: str) -> str:
+    return f"{root.rstrip('/')}/{table}/load_id={merge}"
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The last published history under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{_TABLE}/load_id={_merged_through(spark, root)}")
+    return spark.read.parquet(_part(root, _TABLE, _merges(spark, root)[-1]))
 
 
 def merge_extracts(spark: SparkSession, extracts: DataFrame, root: str) -> None:
-    """Merge the extracts that are later than the published history into it.
+    """Merge ``extracts`` into the history published under ``root``, in whatever order they arrive.
 
-    Every merge writes a whole new history, named by its last extract day, and
-    then publishes it.  A stopped merge publishes nothing and can be repeated;
-    extracts that were merged before change nothing.
+    The extract rows are kept, one per customer and day.  A customer named in
+    the new ones gets a history built from all of theirs, so a second file of a
+    day and a late one count like any other; everyone else's is copied.  A merge
+    writes a whole new history and then publishes it.  A stopped one publishes
+    nothing and can be repeated; extracts merged before change nothing.
     """
-    through = _merged_through(spark, root)
-    if through:
-        extracts = extracts.where(F.col("extract_date") > F.lit(through).cast("date"))
-    last = extracts.agg(F.max("extract_date")).first()[0]
-    if last is None and through:
-        return
-    merged = history.merge_history(read_history(spark, root), extracts) if through else history.customer_history(extracts)
-    load_id = str(last or _dt.date.min)
-    store.write_load_part(merged, root, _TABLE, load_id)
-    rows = spark.read.parquet(f"{root.rstrip('/')}/{_TABLE}/load_id={load_id}").count()
-    store.commit_load(spark, root, load_id, {_TABLE: rows})
+    merges = _merges(spark, root)
+    rows = pin(history.daily_rows(extracts))
+    if merges:
+        kept = spark.read.schema(rows.schema).parquet(*(_part(root, _EXTRACTS, merge) for merge in merges))
+        rows = pin(rows.subtract(kept))
+        if rows.isEmpty():
+            return
+        earlier = kept.join(rows.select("customer_id").distinct(), "customer_id", "left_semi").select(*rows.columns)
+        merged = history.rebuilt_history(read_history(spark, root), earlier.unionByName(rows))
+    else:
+        merged = history.customer_history(rows)
+    merge = f"{len(merges) + 1:08d}"
+    store.write_load_part(rows, root, _EXTRACTS, merge)
+    store.write_load_part(merged, root, _TABLE, merge)
+    store.commit_load(spark, root, merge, {_TABLE: spark.read.parquet(_part(root, _TABLE, merge)).count(), _EXTRACTS: rows.count()})
 
 
 def run_customer_history(

@@ -13,36 +13,47 @@ its commit record.  Readers see only loads with a commit record, so a load
 that stops midway publishes nothing, and restarting it under the same id
 overwrites its unpublished folders and completes it.  Spark's file commit
 protocol makes each single write atomic; the commit record makes the four
-tables atomic together.  One writer at a time is assumed.
+tables atomic together.  A commit record can also name earlier loads, or single
+months of their facts, that the load replaces.  Their files stay where they are,
+but no reader sees them any more.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from retailbank import schemas
 
 TABLES = ["dim_date", "dim_category", "dim_customer", "fact_transaction"]
 _LOADS = "_loads"
-_LOAD_RECORD = "load_id string, table_name string, rows_written bigint, committed_at timestamp"
+_LOAD_RECORD = (
+    "load_id string, table_name string, rows_written bigint, committed_at timestamp, "
+    "replaced array<struct<load_id:string,month:date>>"
+)
 
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing lies; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def committed_loads(spark: SparkSession, root: str) -> DataFrame:
     """Commit records of the loads published under ``root`` (empty before any)."""
-    try:
-        return spark.read.schema(_LOAD_RECORD).parquet(_path(root, _LOADS)).select(
-            "load_id", "table_name", "rows_written", "committed_at"
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], _LOAD_RECORD)
+    found = _read_if_present(spark, _path(root, _LOADS), _LOAD_RECORD)
+    return spark.createDataFrame([], _LOAD_RECORD) if found is None else found
 
 
 def committed_load_ids(spark: SparkSession, root: str) -> list[str]:
@@ -50,24 +61,45 @@ def committed_load_ids(spark: SparkSession, root: str) -> list[str]:
     return [r["load_id"] for r in committed_loads(spark, root).select("load_id").distinct().collect()]
 
 
-def read_table(spark: SparkSession, root: str, name: str, load_ids: list[str] | None = None) -> DataFrame:
-    """Scan one warehouse table, published loads only, with its declared schema.
+def visible_loads(spark: SparkSession, root: str) -> dict[str, dict[str, set[_dt.date]]]:
+    """Per table, the loads whose rows it shows, each with the months of it that later loads replaced.
 
-    Empty (with the declared schema) until a load has published it.  The
-    filter on ``load_id`` prunes whole folders of unpublished loads.
+    There is one commit record per load and table, so this stays small.
+    """
+    records = committed_loads(spark, root).select("load_id", "table_name", "replaced").collect()
+    found: dict[str, dict[str, set[_dt.date]]] = {}
+    for record in records:
+        found.setdefault(record["table_name"], {})[record["load_id"]] = set()
+    for record in records:
+        for old in record["replaced"] or ():
+            loads = found[record["table_name"]]
+            if old["month"] is None:
+                loads.pop(old["load_id"], None)
+            elif old["load_id"] in loads:
+                loads[old["load_id"]].add(old["month"])
+    return found
+
+
+def read_table(
+    spark: SparkSession, root: str, name: str, visible: dict[str, dict[str, set[_dt.date]]] | None = None
+) -> DataFrame:
+    """Scan one warehouse table, published rows only, with its declared schema.
+
+    Empty (with the declared schema) until a load has published it; a
+    published table whose files are gone is an error.  The filters on
+    ``load_id`` and month prune whole folders of unpublished and replaced rows.
     """
     schema = schemas.WAREHOUSE_SCHEMAS[name]
     extra = ", load_id string" + (", txn_month date" if name == "fact_transaction" else "")
-    ids = committed_load_ids(spark, root) if load_ids is None else load_ids
+    loads = (visible_loads(spark, root) if visible is None else visible).get(name, {})
     columns = schema.fieldNames() + (["txn_month"] if name == "fact_transaction" else [])
-    empty = spark.createDataFrame([], schemas.ddl(schema) + extra).select(*columns)
-    if not ids:
-        return empty
-    try:
-        df = spark.read.schema(schemas.ddl(schema) + extra).parquet(_path(root, name))
-    except AnalysisException:
-        return empty
-    return df.filter(F.col("load_id").isin(*ids)).select(*columns)
+    if not loads:
+        return spark.createDataFrame([], schemas.ddl(schema) + extra).select(*columns)
+    shown = F.col("load_id").isin(*loads)
+    for load_id, months in loads.items():
+        if months:
+            shown &= ~((F.col("load_id") == load_id) & F.col("txn_month").isin(*months))
+    return spark.read.schema(schemas.ddl(schema) + extra).parquet(_path(root, name)).filter(shown).select(*columns)
 
 
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -76,8 +108,8 @@ def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     Each is empty until loaded.  The fact carries its ``txn_month``
     partition column, so month filters skip whole folders.
     """
-    ids = committed_load_ids(spark, root)
-    return {name: read_table(spark, root, name, ids) for name in TABLES}
+    visible = visible_loads(spark, root)
+    return {name: read_table(spark, root, name, visible) for name in TABLES}
 
 
 def write_load_part(df: DataFrame, root: str, name: str, load_id: str) -> None:
@@ -89,11 +121,39 @@ def write_load_part(df: DataFrame, root: str, name: str, load_id: str) -> None:
     writer.parquet(target)
 
 
-def commit_load(spark: SparkSession, root: str, load_id: str, rows_written: dict[str, int]) -> None:
-    """Publish a load by writing its commit record: one row per table it wrote."""
+def read_load_part(spark: SparkSession, root: str, name: str, load_id: str) -> DataFrame:
+    """The rows that a load wrote for one table, published or not."""
+    extra = ", txn_month date" if name == "fact_transaction" else ""
+    return spark.read.schema(schemas.ddl(schemas.WAREHOUSE_SCHEMAS[name]) + extra).parquet(f"{_path(root, name)}/load_id={load_id}")
+
+
+def write_observed(df: DataFrame, root: str, name: str, load_id: str, broken: dict[str, Column] | None = None) -> dict[str, int]:
+    """As :func:`write_load_part`; returns ``rows``, their number, and how many rows meet each condition in ``broken``.
+
+    Both are counted while the rows are written, without another pass.
+    """
+    counts = Observation()
+    conditions = [F.count_if(condition).alias(rule) for rule, condition in (broken or {}).items()]
+    write_load_part(df.observe(counts, F.count(F.lit(1)).alias("rows"), *conditions), root, name, load_id)
+    return {"rows": 0} | counts.get
+
+
+def commit_load(
+    spark: SparkSession,
+    root: str,
+    load_id: str,
+    rows_written: dict[str, int],
+    replaced: dict[str, list[tuple[str, _dt.date | None]]] | None = None,
+) -> None:
+    """Publish a load by writing its commit record: one row per table it wrote.
+
+    ``replaced`` lists, per table, the earlier loads that this one takes the
+    place of, each with one month of facts or None for all of its rows.  They
+    disappear for readers in the same moment as the new rows appear.
+    """
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     record = spark.createDataFrame(
-        [(load_id, name, int(n), now) for name, n in rows_written.items()], _LOAD_RECORD
+        [(load_id, name, int(n), now, (replaced or {}).get(name)) for name, n in rows_written.items()], _LOAD_RECORD
     )
     record.coalesce(1).write.mode("overwrite").parquet(f"{_path(root, _LOADS)}/load_id={load_id}")
 

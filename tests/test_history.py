@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retailbank.operators import history
 from retailbank.plans import versions
 from retailbank.sources import tables
+from retailbank.sources import warehouse_store as store
 
 
 def _expected(extracts):
@@ -43,6 +44,17 @@ def test_history_matches_a_plain_loop_and_merging_changes_nothing(spark, small_d
     assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_second_files_of_a_day_and_late_files_count(spark, small_dir, tmp_path):
+    extracts = tables.customer_extracts(spark, small_dir)
+    day, half = F.dayofyear("extract_date") % 3, F.col("customer_id") % 2 == 0
+    root = str(tmp_path / "history")
+    for part in (day == 1, (day == 2) & half, (day == 2) & ~half, day == 0, day == 1):
+        versions.merge_extracts(spark, extracts.where(part), root)
+    merged, whole = versions.read_history(spark, root), history.customer_history(extracts)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+    assert store.committed_loads(spark, root).count() == 8  # the repeated part publishes nothing
+
+
 def test_a_value_that_returns_starts_a_new_version_and_nulls_are_equal(spark, small_dir):
     one = tables.customer_extracts(spark, small_dir).limit(1).drop("extract_date", "age")
     steps = [("2024-01-01", None), ("2024-02-01", None), ("2024-03-01", 40), ("2024-04-01", None)]
