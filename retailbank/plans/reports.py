@@ -11,13 +11,14 @@ customer's earliest extract.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailbank import schemas
 from retailbank.functions import labels
-from retailbank.operators import clusters, cohorts, lifecycle, profiling, rfm, spending, unusual, warehouse
+from retailbank.operators import clusters, cohorts, forecast, lifecycle, profiling, rfm, spending, unusual, warehouse
 from retailbank.sources import tables
 
 AS_OF = schemas.DEFAULT_AS_OF
@@ -269,3 +270,22 @@ def run_unusual_spending(spark: SparkSession, folder: str) -> DataFrame:
 def run_customer_clusters(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Five groups of spending customers by behaviour, to compare with the fixed segments."""
     return clusters.customer_clusters(run_rfm_metrics(spark, folder, as_of))
+
+
+#: Days that forecasts are made for: one whose outcome is known, to judge them by, and the reporting day.
+FORECAST_DAYS = (AS_OF - _dt.timedelta(91), AS_OF)
+
+
+def _forecast(make, spark: SparkSession, folder: str) -> DataFrame:
+    txns, customers = report_inputs(spark, folder)
+    return reduce(DataFrame.unionByName, [make(txns, customers, day, AS_OF) for day in FORECAST_DAYS])
+
+
+def run_churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of each active customer to fall silent for 90 days, at two days."""
+    return _forecast(forecast.churn_forecast, spark, folder)
+
+
+def run_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected spending of each customer in the next 90 days, at two days."""
+    return _forecast(forecast.spend_forecast, spark, folder)
