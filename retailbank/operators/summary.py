@@ -24,20 +24,19 @@ from pyspark.sql import functions as F
 from retailbank.functions import calendar, exact
 
 
-def customer_month_summary(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
-    """One row per known customer and month with at least one transaction.
+def month_sums(txns: DataFrame, key: str = "customer_id") -> DataFrame:
+    """One row per customer, known or not, and month with at least one transaction.
 
     Columns: ``key``, ``month`` (first day), ``txn_count``,
     ``first_txn_date``, ``last_txn_date``, ``spend_rows``, ``spend_cents``
     (absolute, null without spending rows), ``last_spend_date``,
     ``income_rows`` and ``income_cents`` (null without income rows).  Below
     zero is spend, above zero income; zero rows count only in ``txn_count``.
-    The aggregate is partial on every executor before the shuffle, and the
-    customer check is a semi-join at customer-month grain.
+    The aggregate is partial on every executor before the shuffle.
     """
     spend = F.col("amount") < 0
     income = F.col("amount") > 0
-    per_month = txns.groupBy(key, calendar.month_start(F.col("txn_date")).alias("month")).agg(
+    return txns.groupBy(key, calendar.month_start(F.col("txn_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.min("txn_date").alias("first_txn_date"),
         F.max("txn_date").alias("last_txn_date"),
@@ -47,7 +46,18 @@ def customer_month_summary(txns: DataFrame, customers: DataFrame, key: str = "cu
         F.count_if(income).alias("income_rows"),
         exact.cents_sum(F.when(income, F.col("amount"))).alias("income_cents"),
     )
-    return per_month.join(customers.select(key), key, "left_semi")
+
+
+def customer_month_summary(txns: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
+    """:func:`month_sums` of the known customers; they are looked up per customer-month, not per transaction."""
+    return month_sums(txns, key).join(customers.select(key), key, "left_semi")
+
+
+def combined_sums(parts: DataFrame, key: str = "customer_id") -> DataFrame:
+    """One row per customer and month from several :func:`month_sums` of different transactions."""
+    kinds = {"txn_count": F.sum, "first_txn_date": F.min, "last_txn_date": F.max, "spend_rows": F.sum, "spend_cents": F.sum}
+    kinds |= {"last_spend_date": F.max, "income_rows": F.sum, "income_cents": F.sum}
+    return parts.groupBy(key, "month").agg(*(kind(column).alias(column) for column, kind in kinds.items()))
 
 
 def activity_from_summary(summary: DataFrame, key: str = "customer_id") -> DataFrame:

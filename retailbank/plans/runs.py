@@ -41,7 +41,11 @@ def reports_for_day(
     however many reports share them.  The RFM ranking is pinned here too;
     the returned DataFrames are otherwise lazy.
     """
-    months_summary = pin(summary.customer_month_summary(txns, customers, key))
+    return reports_from_summary(pin(summary.customer_month_summary(txns, customers, key)), customers, as_of, key)
+
+
+def reports_from_summary(months_summary: DataFrame, customers: DataFrame, as_of: _dt.date, key: str = "customer_id") -> dict[str, DataFrame]:
+    """The seven reports of one reporting day from a customer-month summary of known customers."""
     activity = summary.activity_from_summary(months_summary, key)
     scores = rfm.rfm_scores(summary.rfm_metrics_from_summary(months_summary, as_of, key), key)
     months = summary.months_from_summary(months_summary, key)

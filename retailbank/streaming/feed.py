@@ -7,27 +7,24 @@ last committed micro-batch: nothing is lost and nothing is counted twice.
 
 * The fact load is a stateless stream-static join written by the
   exactly-once Parquet file sink, partitioned by transaction month.
-* Monthly trends and churn status are streaming aggregations keyed by
-  customer-month and by customer.  No watermark is set, because postings
-  arrive up to months after their value day and none may be dropped; the
-  state is therefore one row per key, bounded by the number of customers
-  (times months).  Each micro-batch writes the keys it changed into a
-  folder named after its batch id, so a replayed batch overwrites its own
-  output instead of adding to it.  Reports read the latest version of
-  every key.
+* Monthly trends and churn status come from a customer-month summary, to which
+  each micro-batch adds its own sums under its batch id, so a replayed batch
+  counts once.  No watermark and no streaming state is needed: postings arrive
+  up to months after their value day, and each is just a sum for an old month.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailbank import schemas
-from retailbank.functions import calendar, exact
-from retailbank.operators import lifecycle, warehouse
+from retailbank.functions import calendar
+from retailbank.operators import lifecycle, summary, warehouse
+from retailbank.plans import customer_months
 from retailbank.session import pin
 
 
@@ -98,54 +95,27 @@ def read_streamed_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     )
 
 
-def _known(stream: DataFrame, customers: DataFrame) -> DataFrame:
-    ids = pin(customers.select("customer_id").distinct())
-    return warehouse.categorised(stream).join(ids, "customer_id", "left_semi")
-
-
-def _versioned_sink(out: str, keys: list[str]):
-    """A foreachBatch writer storing each batch's changed keys under its batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out.rstrip('/')}/batch_id={batch_id}"
-        )
-
-    return write
-
-
-def _latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key among the batch outputs under ``out``."""
-    versions = spark.read.parquet(out)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return versions.withColumn("_v", F.row_number().over(newest)).filter(F.col("_v") == 1).drop("_v", "batch_id")
-
-
 def customer_month_stream(
     stream: DataFrame,
     customers: DataFrame,
     out: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Keep per customer-month counts and sums up to date from every available file.
+    """Keep the customer-month summary and the monthly trends under ``out`` up to date from every available file.
 
-    Rows count in the month of their value day however late they are
-    posted.  Each micro-batch writes the customer-months it changed.
+    Rows count in the month of their value day however late they are posted.
+    Each micro-batch adds its own sums and publishes the months that it changed,
+    so a reader between two batches sees exactly the rows taken in so far.
     """
-    spend, income = F.col("amount") < 0, F.col("amount") > 0
-    per_month = _known(stream, customers).groupBy(
-        calendar.month_start(F.col("txn_date")).alias("month"), "customer_id"
-    ).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(spend).alias("spend_rows"),
-        F.sum(F.when(spend, -F.col("amount"))).cast("decimal(22,2)").alias("spend"),
-        F.count_if(income).alias("income_rows"),
-        F.sum(F.when(income, F.col("amount"))).cast("decimal(22,2)").alias("income"),
-    )
+    spark, known = stream.sparkSession, pin(customers.select("customer_id").distinct())
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        customer_months.merge_batch(spark, batch, known, out, f"batch-{batch_id:012d}")
+
     query = (
-        per_month.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_versioned_sink(out, ["month", "customer_id"]))
+        warehouse.categorised(stream)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )
@@ -153,56 +123,13 @@ def customer_month_stream(
 
 
 def monthly_trends_from_stream(spark: SparkSession, out: str) -> DataFrame:
-    """The monthly trend report from the customer-month state written so far."""
-    latest = _latest(spark, out, ["month", "customer_id"])
-    monthly = latest.groupBy("month").agg(
-        F.sum("rows").cast("long").alias("total_transactions"),
-        F.count(F.lit(1)).alias("active_customers"),
-        F.sum("spend").cast("decimal(22,2)").alias("total_spend"),
-        F.sum("income").cast("decimal(22,2)").alias("total_income_received"),
-        F.sum("spend_rows").cast("long").alias("spending_transactions"),
-        F.sum("income_rows").cast("long").alias("income_transactions"),
-    )
-    mean = exact.to_money(
-        exact.rounded_ratio(exact.cents(F.col("total_spend")), F.col("spending_transactions"), 0), 12
-    )
-    return monthly.select(
-        "month",
-        "total_transactions",
-        "active_customers",
-        "total_spend",
-        mean.alias("avg_transaction_size"),
-        "total_income_received",
-        "spending_transactions",
-        "income_transactions",
-    )
-
-
-def customer_activity_stream(
-    stream: DataFrame,
-    customers: DataFrame,
-    out: str,
-    checkpoint: str,
-) -> StreamingQuery:
-    """Keep per customer first and last value day, row count and spend up to date."""
-    activity = _known(stream, customers).groupBy("customer_id").agg(
-        F.min("txn_date").alias("first_txn_date"),
-        F.max("txn_date").alias("last_txn_date"),
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(F.when(F.col("amount") < 0, -F.col("amount"))).cast("decimal(22,2)").alias("total_spend"),
-    )
-    query = (
-        activity.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_versioned_sink(out, ["customer_id"]))
-        .trigger(availableNow=True)
-        .start()
-    )
-    return _run(query)
+    """The monthly trend report of the batches taken in so far, as published with the last one."""
+    return customer_months.read_trends(spark, out)
 
 
 def churn_flags_from_stream(
     spark: SparkSession, out: str, customers: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF
 ) -> DataFrame:
-    """The churn report at ``as_of`` from the customer state written so far."""
-    return lifecycle.churn_flags(_latest(spark, out, ["customer_id"]), customers, as_of)
+    """The churn report at ``as_of`` from the customer-month summary written so far."""
+    activity = summary.activity_from_summary(customer_months.read_summary(spark, out))
+    return lifecycle.churn_flags(activity, customers, as_of)

@@ -55,9 +55,13 @@ def test_monthly_trends_stream_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     landing, out, ckpt = (os.path.join(base, n) for n in ("landing", "state", "ckpt"))
     extracts = _extracts(spark)
+    taken = []
     for rows in _batches():
         _land(spark, landing, rows)
         streams.customer_month_stream(streams.read_feed_stream(spark, landing, 1), extracts, out, ckpt)
+        taken += rows  # between two batches a reader sees the months of all rows taken in so far
+        so_far = spending.monthly_trends(warehouse.categorised(spark.createDataFrame(taken, schemas.TRANSACTION_FEED)), warehouse.customer_profile(extracts))
+        assert rows_of(streams.monthly_trends_from_stream(spark, out).collect()) == rows_of(so_far.collect())
     got = streams.monthly_trends_from_stream(spark, out)
     want = spending.monthly_trends(warehouse.categorised(_all_rows(spark)), warehouse.customer_profile(extracts))
     assert rows_of(got.collect()) == rows_of(want.collect())
@@ -72,9 +76,9 @@ def test_churn_stream_equals_batch_and_replay_counts_once(spark):
     profile = warehouse.customer_profile(extracts)
     for rows in _batches():
         _land(spark, landing, rows)
-        streams.customer_activity_stream(streams.read_feed_stream(spark, landing), extracts, out, ckpt)
+        streams.customer_month_stream(streams.read_feed_stream(spark, landing), extracts, out, ckpt)
     # A restart with nothing new changes nothing.
-    streams.customer_activity_stream(streams.read_feed_stream(spark, landing), extracts, out, ckpt)
+    streams.customer_month_stream(streams.read_feed_stream(spark, landing), extracts, out, ckpt)
     got = streams.churn_flags_from_stream(spark, out, profile)
     txns = warehouse.categorised(_all_rows(spark))
     want = lifecycle.churn_flags(lifecycle.customer_activity(txns, profile), profile)
