@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from retailbank import schemas
 from retailbank.functions import labels
-from retailbank.operators import clusters, cohorts, forecast, lifecycle, profiling, rfm, spending, unusual, warehouse
+from retailbank.operators import clusters, cohorts, forecast, lifecycle, profiling, rfm, sketches, spending, unusual, warehouse
+from retailbank.session import scratch_path
 from retailbank.sources import tables
 
 AS_OF = schemas.DEFAULT_AS_OF
@@ -289,3 +290,16 @@ def run_churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def run_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected spending of each customer in the next 90 days, at two days."""
     return _forecast(forecast.spend_forecast, spark, folder)
+
+
+def trailing_years(months: DataFrame) -> DataFrame:
+    """For each ``month``, the period of twelve calendar months that ends with it."""
+    return months.select(F.col("month").alias("period"), F.add_months("month", -11).alias("first_month"), F.col("month").alias("last_month"))
+
+
+def run_trailing_year_activity(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Store one sketch row per month under ``path``, and answer the year up to each month from those rows alone."""
+    path = path or scratch_path(spark, "month-sketches")
+    sketches.month_sketches(*report_inputs(spark, folder)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return sketches.activity_in_periods(stored, trailing_years(stored)).withColumnRenamed("period", "month")
