@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailbank.operators import history
+from retailbank.operators import history, warehouse
 from retailbank.session import pin, scratch_path
 from retailbank.sources import tables
 from retailbank.sources import warehouse_store as store
@@ -66,3 +66,9 @@ def run_customer_history(
     merge_extracts(spark, extracts.where(F.col("extract_date") < F.lit(split)), root)
     merge_extracts(spark, extracts, root)
     return read_history(spark, root)
+
+
+def run_transactions_at_their_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction with its customer's segment, tier and income of that day."""
+    txns = warehouse.categorised(tables.transaction_feed(spark, folder))
+    return history.at_their_time(txns, history.customer_history(tables.customer_extracts(spark, folder)))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retailbank.operators import history
+from retailbank.operators import history, warehouse
 from retailbank.plans import versions
 from retailbank.sources import tables
 from retailbank.sources import warehouse_store as store
@@ -65,3 +65,18 @@ def test_a_value_that_returns_starts_a_new_version_and_nulls_are_equal(spark, sm
         ("2024-03-01", "2024-03-31", 40, False),
         ("2024-04-01", "None", None, True),
     ]
+
+
+def test_transactions_take_the_version_of_their_day(spark, small_dir):
+    found = versions.run_transactions_at_their_time(spark, small_dir).collect()
+    spans = {}
+    for r in history.customer_history(tables.customer_extracts(spark, small_dir)).orderBy("version").collect():
+        spans.setdefault(r.customer_id, []).append(r)
+    known = warehouse.categorised(tables.transaction_feed(spark, small_dir)).collect()
+    want = []
+    for t in known:
+        if t.customer_id in spans:
+            own = [v for v in spans[t.customer_id] if v.valid_from <= t.txn_date][-1:] or spans[t.customer_id][:1]
+            want += [(t.transaction_id, t.customer_id, t.txn_date, t.category, t.amount, v.version, v.segment, v.credit_tier, v.annual_income) for v in own]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+    assert {r.version for r in found} > {1}

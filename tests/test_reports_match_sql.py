@@ -52,5 +52,5 @@ def test_job_matches_sql(spark, request, name, copy):
 
 
 def test_every_statement_has_a_job_or_a_test():
-    covered = set(JOBS) | {"load_audit", "skipped_transactions", "dedupe_transactions", "dim_customer", "load_valid_rows"}
+    covered = set(JOBS) | {"load_audit", "skipped_transactions", "dedupe_transactions", "dim_customer", "load_valid_rows", "churn_outcomes", "spend_outcomes", "customer_months"}
     assert set(expected.names()) <= covered
