@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from retailbank import schemas
 from retailbank.functions import labels
-from retailbank.operators import clusters, cohorts, forecast, lifecycle, profiling, rfm, sketches, spending, unusual, warehouse
+from retailbank.operators import anonymous, clusters, cohorts, forecast, lifecycle, profiling, rfm, sketches, spending, unusual, warehouse
 from retailbank.session import scratch_path
-from retailbank.sources import tables
+from retailbank.sources import bucketed, tables
 
 AS_OF = schemas.DEFAULT_AS_OF
 
@@ -303,3 +303,20 @@ def run_trailing_year_activity(spark: SparkSession, folder: str, path: str | Non
     sketches.month_sketches(*report_inputs(spark, folder)).write.parquet(path)
     stored = spark.read.parquet(path)
     return sketches.activity_in_periods(stored, trailing_years(stored)).withColumnRenamed("period", "month")
+
+
+def run_anonymous_customer_groups(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Groups of at least ten similar customers, with their loans and churn."""
+    txns, customers = report_inputs(spark, folder)
+    churn = lifecycle.churn_flags(lifecycle.activity_by_customer(txns), customers, as_of)
+    churned = churn.where("churn_status = 'Churned'").select("customer_id", F.lit(True).alias("churned"))
+    return anonymous.anonymous_groups(customers.join(churned, "customer_id", "left"))
+
+
+def run_stored_segment_spend(spark: SparkSession, folder: str, path: str | None = None, buckets: int = 16) -> DataFrame:
+    """Segment spend from transactions and customers stored in matching buckets, read without shuffling either."""
+    path, parts = path or scratch_path(spark, "by-customer"), {}
+    for name, rows in zip(("transactions", "customers"), report_inputs(spark, folder)):
+        bucketed.write_bucketed(rows, f"{path}/{name}", "customer_id", buckets)
+        parts[name] = bucketed.read_bucketed(spark, f"{path}/{name}", "customer_id", buckets)
+    return spending.segment_spend(parts["transactions"], parts["customers"])
