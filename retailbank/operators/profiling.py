@@ -21,15 +21,18 @@ from retailbank.sources.literal import literal_table
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def table_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+def table_profile(tables: Sequence[tuple[str, DataFrame] | tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """One row per table and column: position, name, type, row and column counts.
 
+    A table may come with another one that has as many rows and is cheaper to
+    count; its own columns are then only described.
+
     The column list comes from each frame's schema; the row count is one
     aggregate per table.  Column descriptions are attached as a literal
     array exploded next to that one-row count, so no join is needed.
     """
     parts = []
-    for name, df in tables:
+    for name, df, *counted in tables:
         fields = df.schema.fields
         described = F.array(
             *[
@@ -42,7 +45,7 @@ def table_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
             ]
         )
         parts.append(
-            df.agg(F.count(F.lit(1)).alias("table_rows")).select(
+            (counted or [df])[0].agg(F.count(F.lit(1)).alias("table_rows")).select(
                 F.lit(name).alias("table_name"),
                 F.explode(described).alias("_c"),
                 "table_rows",

@@ -119,8 +119,9 @@ def report_views(
 ) -> None:
     """Publish the warehouse tables and three reports as temporary views.
 
-    ``v_rfm_segments``, ``v_churn_flags`` and ``v_monthly_trends`` are lazy:
-    each query against them runs the report over the current tables.
+    ``v_churn_flags`` and ``v_monthly_trends`` are lazy: each query against them
+    runs the report over the tables.  Customers are ranked once, here, so
+    ``v_rfm_segments`` keeps showing those ranks.
     """
     for name in ("dim_date", "dim_category", "dim_customer", "fact_transaction"):
         wh[name].createOrReplaceTempView(name)

@@ -141,13 +141,14 @@ def run_table_profile(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF)
     and the RFM and churn reports."""
     built = built_tables(spark, folder)
     txns, customers = report_inputs(spark, folder)
-    scores = rfm.rfm_scores(rfm.rfm_metrics(txns, customers, as_of))
+    metrics = rfm.rfm_metrics(txns, customers, as_of)
+    unranked = rfm.rfm_scores(metrics.where("false"))  # the columns, without ranking anyone
     churn = lifecycle.churn_flags(lifecycle.activity_by_customer(txns), customers, as_of)
     return profiling.table_profile(
         [
             ("dim_customer", built["dim_customer"]),
             ("fact_transaction", built["fact_transaction"]),
-            ("rfm_segments", rfm.rfm_segments(scores, customers)),
+            ("rfm_segments", rfm.rfm_segments(unranked, customers), metrics),
             ("churn_flags", churn),
         ]
     )
