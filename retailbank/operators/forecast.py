@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,12 +89,14 @@ def churn_forecast(txns: DataFrame, customers: DataFrame, as_of: _dt.date, known
     rows = pin(active.select("day", "customer_id", "idle", (F.col("later_rows") == 0).cast("double").alias("churned"), *(v.alias(n) for n, v in features.items())))
     past, now = rows.where(F.col("day") < F.lit(as_of)), rows.where(F.col("day") == F.lit(as_of))
     if past.isEmpty():
-        scored = now.withColumn("churn_probability", F.lit(0.5))
+        chance = F.lit(0.5)
     else:
-        model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_seen"), LogisticRegression(featuresCol="_seen", labelCol="churned", regParam=1e-4, maxIter=100)])
-        scored = model.fit(past).transform(now).withColumn("churn_probability", vector_to_array("probability")[1])
+        seen = VectorAssembler(inputCols=list(features), outputCol="_seen").transform(past)
+        fit = LogisticRegression(featuresCol="_seen", labelCol="churned", regParam=1e-4, maxIter=100).fit(seen)
+        odds = sum((F.col(n) * weight for n, weight in zip(features, fit.coefficients.toArray().tolist())), F.lit(fit.intercept))
+        chance = 1 / (1 + F.exp(-odds))
     happened = F.col("churned") == 1 if as_of + _dt.timedelta(HORIZON) <= known_through else F.lit(None).cast("boolean")
-    return scored.select(F.lit(as_of).alias("as_of"), "customer_id", F.col("idle").alias("days_since_last_txn"), "churn_probability", happened.alias("churned"))
+    return now.select(F.lit(as_of).alias("as_of"), "customer_id", F.col("idle").alias("days_since_last_txn"), chance.alias("churn_probability"), happened.alias("churned"))
 
 
 def spend_forecast(txns: DataFrame, customers: DataFrame, as_of: _dt.date, known_through: _dt.date) -> DataFrame:
