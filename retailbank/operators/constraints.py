@@ -44,8 +44,6 @@ FOREIGN_KEYS = {
     "category_key": ("dim_category", "category_key"),
 }
 
-_RESULT = "table_name string, constraint_name string, violations bigint"
-
 
 def row_rules(table: str) -> dict[str, Column]:
     """What breaks each not-null and length rule of a table: conditions on single rows."""
@@ -93,60 +91,6 @@ def _duplicate_rule(table: str, df: DataFrame, column: str, kind: str) -> DataFr
     )
 
 
-def _fact_rules(fact: DataFrame, dims: dict[str, DataFrame]) -> list[DataFrame]:
-    """All fact rules from one scan of the fact.
-
-    One grouping-sets aggregate counts rows per transaction key and per
-    distinct value of each foreign key, next to the not-null and length
-    counts of the whole table.  Only duplicated keys and distinct foreign
-    key values leave the aggregate, so the anti-joins against the
-    dimensions are as small as the dimensions themselves.
-    """
-    key = PRIMARY_KEYS["fact_transaction"]
-    fks = [c for c, (dim, _) in FOREIGN_KEYS.items() if dim in dims]
-    rules = list(row_rules("fact_transaction").items())
-    sets = [[], [key], *[[c] for c in fks]]
-    grouped = fact.groupingSets(sets, key, *fks).agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(rules)],
-    )
-    width = 1 + len(fks)
-
-    def gid_of(column: str | None) -> int:
-        # grouping_id sets one bit per grouping column that is not grouped, first column highest.
-        columns = [key, *fks]
-        return sum(1 << (width - 1 - i) for i, c in enumerate(columns) if c != column)
-
-    compact = grouped.filter((F.col("_gid") != gid_of(key)) | (F.col("_n") > 1))
-    whole = compact.filter(F.col("_gid") == gid_of(None))
-    parts = [
-        whole.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(name).alias("constraint_name"), F.col(f"_r{i}").alias("violations"))
-                        for i, (name, _) in enumerate(rules)
-                    ]
-                )
-            ).alias("_r")
-        ).select(F.lit("fact_transaction").alias("table_name"), "_r.constraint_name", "_r.violations"),
-        compact.filter(F.col("_gid") == gid_of(key))
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
-        .select(F.lit("fact_transaction").alias("table_name"), F.lit(f"pk:{key}").alias("constraint_name"), "violations"),
-    ]
-    for column in fks:
-        dim_name, dim_key = FOREIGN_KEYS[column]
-        values = compact.filter((F.col("_gid") == gid_of(column)) & F.col(column).isNotNull()).select(column, "_n")
-        missing = values.join(dims[dim_name].select(F.col(dim_key).alias(column)), column, "left_anti")
-        parts.append(
-            missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
-                F.lit("fact_transaction").alias("table_name"), F.lit(f"fk:{column}").alias("constraint_name"), "violations"
-            )
-        )
-    return parts
-
-
 def constraint_check(tables: dict[str, DataFrame], references: dict[str, DataFrame] | None = None) -> DataFrame:
     """Violations per rule over ``dim_date``, ``dim_category``, ``dim_customer`` and
     ``fact_transaction``; rules without violations are absent.
@@ -155,12 +99,7 @@ def constraint_check(tables: dict[str, DataFrame], references: dict[str, DataFra
     will be after a load) when given, otherwise in ``tables`` itself.
     """
     parts: list[DataFrame] = []
-    lookups = dict(tables)
-    lookups.update(references or {})
     for table, df in tables.items():
-        if table == "fact_transaction":
-            parts += _fact_rules(df, {k: v for k, v in lookups.items() if k != table})
-            continue
         rows = _row_rules(table, df)
         if rows is not None:
             parts.append(rows)
@@ -168,7 +107,7 @@ def constraint_check(tables: dict[str, DataFrame], references: dict[str, DataFra
             parts.append(_duplicate_rule(table, df, PRIMARY_KEYS[table], "pk"))
         if table in UNIQUE_KEYS:
             parts.append(_duplicate_rule(table, df, UNIQUE_KEYS[table], "unique"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.filter(F.col("violations") > 0)
+        if table == "fact_transaction":
+            missing = unmatched_keys(df, {**tables, **(references or {})})
+            parts.append(missing.select(F.lit(table).alias("table_name"), "constraint_name", "violations"))
+    return reduce(DataFrame.unionByName, parts).filter(F.col("violations") > 0)

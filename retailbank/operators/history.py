@@ -64,6 +64,17 @@ def rebuilt_history(history: DataFrame, extracts: DataFrame) -> DataFrame:
     return untouched.select(*history.columns).unionByName(customer_history(extracts))
 
 
+def continued_history(current: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Each customer's versions from the ``current`` one on, with newer ``extracts`` added.
+
+    Customers without a current version start with their first.
+    """
+    begun = current.drop("version", "valid_to", "is_current")
+    before = current.select("customer_id", (F.col("version") - 1).alias("_before"))
+    found = _versions(begun.unionByName(_dated_attributes(extracts))).join(before, "customer_id", "left")
+    return found.withColumn("version", F.col("version") + F.coalesce("_before", F.lit(0))).select(*current.columns)
+
+
 def at_their_time(txns: DataFrame, history: DataFrame) -> DataFrame:
     """Every transaction of a known customer with the attributes that were valid on its day.
 

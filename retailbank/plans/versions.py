@@ -12,49 +12,56 @@ from retailbank.session import pin, scratch_path
 from retailbank.sources import tables
 from retailbank.sources import warehouse_store as store
 
-_TABLE = "customer_history"
+_CLOSED = "customer_history"
+_CURRENT = "customer_current"
 _EXTRACTS = "customer_extracts"
 
 
-def _merges(spark: SparkSession, root: str) -> list[str]:
-    """Ids of the published merges in their order."""
-    done = store.committed_loads(spark, root).where(F.col("table_name") == _TABLE)
-    return sorted(row["load_id"] for row in done.select("load_id").collect())
-
-
-def _part(root: str, table: str, merge: str) -> str:
-    return f"{root.rstrip('/')}/{table}/load_id={merge}"
+def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """What the merges wrote for ``table``, without what later ones replaced."""
+    merges = store.visible_loads(spark, root)[table]
+    return spark.read.parquet(*(f"{root.rstrip('/')}/{table}/load_id={merge}" for merge in sorted(merges)))
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The last published history under ``root``."""
-    return spark.read.parquet(_part(root, _TABLE, _merges(spark, root)[-1]))
+    """The history published under ``root``."""
+    return _read(spark, root, _CLOSED).unionByName(_read(spark, root, _CURRENT))
 
 
 def merge_extracts(spark: SparkSession, extracts: DataFrame, root: str) -> None:
     """Merge ``extracts`` into the history published under ``root``, in whatever order they arrive.
 
-    The extract rows are kept, one per customer and day.  A customer named in
-    the new ones gets a history built from all of theirs, so a second file of a
-    day and a late one count like any other; everyone else's is copied.  A merge
-    writes a whole new history and then publishes it.  A stopped one publishes
-    nothing and can be repeated; extracts merged before change nothing.
+    The extract rows are kept, one per customer and day.  Normally they are newer
+    than all earlier ones of their customers: then the versions that they end are
+    added to the closed ones, which stay as they are, and only the current
+    versions are written anew.  If any is not, as with a second file of a day or
+    a late one, its merge writes the whole history, with the customers it names
+    built from all of their extracts.  A stopped merge publishes nothing and can
+    be repeated; extracts merged before change nothing.
     """
-    merges = _merges(spark, root)
-    rows = pin(history.daily_rows(extracts))
-    if merges:
-        kept = spark.read.schema(rows.schema).parquet(*(_part(root, _EXTRACTS, merge) for merge in merges))
-        rows = pin(rows.subtract(kept))
+    done = store.visible_loads(spark, root)
+    rows, replaced = pin(history.daily_rows(extracts)), []
+    if done:
+        kept = _read(spark, root, _EXTRACTS).select(*rows.columns)
+        days = rows.agg(F.min("extract_date").alias("first"), F.max("extract_date").alias("last")).first()
+        rows = pin(rows.subtract(kept.where(F.col("extract_date").between(F.lit(days["first"]), F.lit(days["last"])))))
         if rows.isEmpty():
             return
-        earlier = kept.join(rows.select("customer_id").distinct(), "customer_id", "left_semi").select(*rows.columns)
-        merged = history.rebuilt_history(read_history(spark, root), earlier.unionByName(rows))
+        replaced = [_CURRENT]
+        named = rows.groupBy("customer_id").agg(F.min("extract_date").alias("_first"))
+        if kept.join(named, "customer_id").where("extract_date >= _first").isEmpty():
+            versions = history.continued_history(_read(spark, root, _CURRENT), rows)
+        else:
+            replaced.append(_CLOSED)
+            earlier = kept.join(named, "customer_id", "left_semi").select(*rows.columns)
+            versions = history.rebuilt_history(read_history(spark, root), earlier.unionByName(rows))
     else:
-        merged = history.customer_history(rows)
-    merge = f"{len(merges) + 1:08d}"
-    store.write_load_part(rows, root, _EXTRACTS, merge)
-    store.write_load_part(merged, root, _TABLE, merge)
-    store.commit_load(spark, root, merge, {_TABLE: spark.read.parquet(_part(root, _TABLE, merge)).count(), _EXTRACTS: rows.count()})
+        versions = history.customer_history(rows)
+    versions = pin(versions)
+    merge = f"{len(store.committed_load_ids(spark, root)) + 1:08d}"
+    parts = {_EXTRACTS: rows, _CLOSED: versions.where("not is_current"), _CURRENT: versions.where("is_current")}
+    written = {table: store.write_observed(part, root, table, merge)["rows"] for table, part in parts.items()}
+    store.commit_load(spark, root, merge, written, {table: [(old, None) for old in done[table]] for table in replaced})
 
 
 def run_customer_history(

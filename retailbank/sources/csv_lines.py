@@ -65,7 +65,8 @@ _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r\n|\r|\n|\z)"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_PLAIN_AMOUNT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Whole cents: a third decimal other than 0 would be lost.
+_PLAIN_AMOUNT = r"^-?([0-9]+(\.[0-9]{0,2}0*)?|\.[0-9]{1,2}0*)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 QUARANTINE = "file_name string, line_no bigint, reason string, line string"
@@ -231,8 +232,8 @@ def transaction_lines(lines: DataFrame) -> Parsed:
     """Feed rows from landed files whose name starts with ``transactions``.
 
     A re-sent file is parsed as its own file.  Amounts must be plain
-    digits with an optional minus and decimal point; a line without an id,
-    a date or an amount is quarantined.
+    digits with an optional minus and decimal point, and no fractions of a
+    cent; a line without an id, a date or an amount is quarantined.
     """
     return parse_lines(
         lines.filter(F.col("file_name").startswith("transactions")),

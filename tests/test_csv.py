@@ -37,12 +37,12 @@ def test_transaction_lines_bind_by_header_and_quarantine_bad_lines(spark):
                 "\r",
                 "",
             ],
-            "transactions_b.csv": [TXN_HEADER, "-3.25,2026-07-05,Payroll,11,Mobile,20", "0,2026-07-06,Fees,12,,20"],
+            "transactions_b.csv": [TXN_HEADER, "-3.25,2026-07-05,Payroll,11,Mobile,20", "0,2026-07-06,Fees,12,,20", "-1.005,2026-07-06,Fees,13,,20", "-1.0500,2026-07-06,Fees,14,,20"],
         },
     )
     parsed = csv_lines.transaction_lines(lines)
     rows = {r["transaction_id"]: r for r in parsed.rows.collect()}
-    assert sorted(rows) == [1, 2, 8, 11, 12]
+    assert sorted(rows) == [1, 2, 8, 11, 12, 14] and rows[14]["amount"] == Decimal("-1.05")
     assert rows[2]["category"] == "Dining, Late Night" and rows[2]["channel"] == 'Say "hi"'
     assert rows[8]["category"] is None and rows[8]["channel"] is None
     assert rows[11]["amount"] == Decimal("-3.25") and rows[11]["customer_id"] == 20 and rows[11]["channel"] == "Mobile"
@@ -56,6 +56,7 @@ def test_transaction_lines_bind_by_header_and_quarantine_bad_lines(spark):
         ("transactions_a.csv", 8): "bad_txn_date",
         ("transactions_a.csv", 10): "null_amount",
         ("transactions_a.csv", 11): "malformed",
+        ("transactions_b.csv", 4): "bad_amount",
     }
 
 

@@ -52,7 +52,20 @@ def test_second_files_of_a_day_and_late_files_count(spark, small_dir, tmp_path):
         versions.merge_extracts(spark, extracts.where(part), root)
     merged, whole = versions.read_history(spark, root), history.customer_history(extracts)
     assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
-    assert store.committed_loads(spark, root).count() == 8  # the repeated part publishes nothing
+    assert len(store.committed_load_ids(spark, root)) == 4  # the repeated part publishes nothing
+
+
+def test_newer_extracts_leave_closed_versions_in_place(spark, small_dir, tmp_path):
+    extracts = tables.customer_extracts(spark, small_dir)
+    root, years = str(tmp_path / "history"), F.year("extract_date")
+    last = extracts.agg(F.max(years)).first()[0]
+    for part in (years < last - 1, years == last - 1, years == last):
+        versions.merge_extracts(spark, extracts.where(part), root)
+    merged, whole = versions.read_history(spark, root), history.customer_history(extracts)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+    closed = store.committed_loads(spark, root).where("table_name = 'customer_history'")
+    assert closed.agg(F.sum("rows_written")).first()[0] == whole.where("not is_current").count()
+    assert {row["replaced"] for row in closed.collect()} == {None}
 
 
 def test_a_value_that_returns_starts_a_new_version_and_nulls_are_equal(spark, small_dir):
