@@ -256,10 +256,9 @@ def customer_files(files: DataFrame) -> Parsed:
     then spread over all tasks, so that one large file is not typed by one.
     """
     records = files.select("file_name", split_records("content").alias("_records"))
-    body = records.select(
-        "file_name",
-        _header_names(F.try_element_at("_records", F.lit(1))).alias("_header"),
-        F.posexplode("_records").alias("line_no", "line"),
-    ).where("line_no > 0")
+    # The names are found before the records become rows; otherwise each of these rows would hold its whole file.
+    named = records.select("file_name", _header_names(F.try_element_at("_records", F.lit(1))).alias("_header"), "_records")
+    # The outer form keeps Spark from cutting the files once more to drop those without records.
+    body = named.select("file_name", "_header", F.posexplode_outer("_records").alias("line_no", "line")).where("line_no > 0")
     spread = body.withColumn("line_no", F.col("line_no").cast("long")).repartition("file_name", "line_no")
     return _parse_records(spread, schemas.CUSTOMER_CSV, required=["customer_id"])

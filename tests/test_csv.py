@@ -174,3 +174,11 @@ def test_whole_files_keep_line_breaks_inside_quotes(spark):
     }
     bad = {(r["file_name"][10], r["line_no"]): r["reason"] for r in parsed.quarantine.collect()}
     assert bad == {("a", 3): "bad_age", ("a", 4): "null_customer_id", ("a", 6): "field_count", ("b", 2): "malformed"}
+
+
+def test_a_long_file_takes_no_more_memory_for_each_of_its_records(spark):
+    names = schemas.CUSTOMER_CSV.fieldNames()
+    rows = [f"{i}{',' * (len(names) - 1)}" for i in range(1, 40_001)]
+    files = spark.createDataFrame([("long.csv", "\n".join([",".join(names), *rows])), ("empty.csv", ""), ("none.csv", None)], "file_name string, content string")
+    found = csv_lines.customer_files(files).rows.select("customer_id", "line_no").collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(1, 40_001)]
