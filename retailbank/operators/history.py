@@ -81,12 +81,13 @@ def at_their_time(txns: DataFrame, history: DataFrame) -> DataFrame:
     That is the customer's latest version from that day or before; earlier
     transactions take the first.  ``version``, ``segment``, ``credit_tier`` and
     ``annual_income`` follow the transaction's own columns.  A customer's versions
-    travel as one array, at most one entry per extract, so no row is multiplied,
-    and rows of a busy customer can be spread over many tasks.
+    travel as one array, at most one entry per extract, so no row is multiplied.
+    The arrays are looked up in hash tables, one per task, so the transactions need
+    no sorting.
     """
     attributes = ["version", "segment", "credit_tier", "annual_income"]
     versions = history.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("valid_from", *attributes))).alias("_versions"))
     begun = F.filter("_versions", lambda v: v["valid_from"] <= F.col("txn_date"))
     valid = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.col("_versions")[0])
     own = ["transaction_id", "customer_id", "txn_date", "category", "amount"]
-    return txns.join(versions, "customer_id").withColumn("_valid", valid).select(*own, *(F.col(f"_valid.{a}").alias(a) for a in attributes))
+    return txns.join(versions.hint("shuffle_hash"), "customer_id").withColumn("_valid", valid).select(*own, *(F.col(f"_valid.{a}").alias(a) for a in attributes))

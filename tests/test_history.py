@@ -93,3 +93,12 @@ def test_transactions_take_the_version_of_their_day(spark, small_dir):
             want += [(t.transaction_id, t.customer_id, t.txn_date, t.category, t.amount, v.version, v.segment, v.credit_tier, v.annual_income) for v in own]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
     assert {r.version for r in found} > {1}
+
+
+def test_transactions_are_not_sorted_to_find_their_version(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = versions.run_transactions_at_their_time(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
