@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows that one task should sort or store at most, about 150 MB of transactions in memory.
+ROWS_PER_PART = 1_000_000
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
@@ -44,6 +47,11 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def parts_needed(df: DataFrame) -> int:
+    """Into how many parts ``df`` must be divided for :data:`ROWS_PER_PART` rows each; counts its rows."""
+    return df.count() // ROWS_PER_PART + 1
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder.
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retailbank import schemas
+from retailbank.session import parts_needed
 
 TABLES = ["dim_date", "dim_category", "dim_customer", "fact_transaction"]
 _LOADS = "_loads"
@@ -165,11 +166,14 @@ def clustered_fact(fact: DataFrame) -> DataFrame:
     then sorts within partitions, so every file covers one narrow, ordered
     slice of dates and amounts and Parquet min/max statistics let date and
     amount filters skip row groups.  The key in the range makes every row
-    distinct, so even a single very busy day is split across tasks.
+    distinct, so even a single very busy day is split across tasks.  There are
+    more slices for more rows, so that no task has to sort ever larger ones.
     """
     with_month = fact.withColumn("txn_month", F.trunc("txn_date", "month"))
     order = ["txn_month", "txn_date", "amount", "transaction_key"]
-    return with_month.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts, usual = parts_needed(fact), int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = with_month.repartitionByRange(parts, *order) if parts > usual else with_month.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
 
 
 def write_fact_clustered(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -8,8 +8,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from retailbank import schemas
+from retailbank import schemas, session
 from retailbank.plans import delivery, load
+from retailbank.sources import tables
 from retailbank.sources import warehouse_store as store
 
 
@@ -134,3 +135,10 @@ def test_repeated_delivery_changes_nothing(spark):
     assert sorted(delivery.load_delivery(spark, landed, root, load_id="july").collect()) == first
     assert {name: sorted(df.collect()) for name, df in store.warehouse_tables(spark, root).items() if name != "dim_date"} == stored
     assert {row["customer_id"] for row in stored["dim_customer"]} == {5, 9}
+
+
+def test_more_facts_are_sorted_in_more_parts(spark, small_dir, monkeypatch):
+    feed = tables.transaction_feed(spark, small_dir).withColumn("transaction_key", F.col("transaction_id"))
+    monkeypatch.setattr(session, "ROWS_PER_PART", 200)
+    parts = store.clustered_fact(feed).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > feed.count() // 250 and max(row["count"] for row in parts) < 600
