@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from retailbank import schemas
 from retailbank.functions import labels
 from retailbank.operators import anonymous, clusters, cohorts, forecast, lifecycle, profiling, rfm, sketches, spending, unusual, warehouse
-from retailbank.session import scratch_path
+from retailbank.session import parts_needed, scratch_path
 from retailbank.sources import bucketed, tables
 
 AS_OF = schemas.DEFAULT_AS_OF
@@ -313,10 +313,15 @@ def run_anonymous_customer_groups(spark: SparkSession, folder: str, as_of: _dt.d
     return anonymous.anonymous_groups(customers.join(churned, "customer_id", "left"))
 
 
-def run_stored_segment_spend(spark: SparkSession, folder: str, path: str | None = None, buckets: int = 16) -> DataFrame:
-    """Segment spend from transactions and customers stored in matching buckets, read without shuffling either."""
+def run_stored_segment_spend(spark: SparkSession, folder: str, path: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Segment spend from transactions and customers stored in matching buckets, read without shuffling either.
+
+    Without ``buckets`` there are 16, or more if the transactions need them.
+    """
     path, parts = path or scratch_path(spark, "by-customer"), {}
-    for name, rows in zip(("transactions", "customers"), report_inputs(spark, folder)):
+    inputs = report_inputs(spark, folder)
+    buckets = buckets or max(16, parts_needed(inputs[0]))
+    for name, rows in zip(("transactions", "customers"), inputs):
         bucketed.write_bucketed(rows, f"{path}/{name}", "customer_id", buckets)
         parts[name] = bucketed.read_bucketed(spark, f"{path}/{name}", "customer_id", buckets)
     return spending.segment_spend(parts["transactions"], parts["customers"])
