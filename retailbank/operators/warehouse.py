@@ -161,10 +161,11 @@ def resolve_transactions(
 
     Natural keys are swapped for surrogate keys by inner joins, so rows of
     an unknown customer or category drop out.  The category lookup (ten
-    rows) is always broadcast; adaptive execution chooses how to join the
-    customers and splits a hot one.
+    rows) is always broadcast.  The customers' keys are looked up in hash
+    tables, one per task, so the transactions need no sorting; adaptive
+    execution splits a hot customer.
     """
-    lookup = customers.select("customer_id", "customer_key")
+    lookup = customers.select("customer_id", "customer_key").hint("shuffle_hash")
     cats = F.broadcast(categories.select(F.col("category_name").alias("category"), "category_key"))
     return (
         categorised(feed)

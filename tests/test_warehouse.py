@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailbank import schemas
 from retailbank.operators import constraints, warehouse
 from retailbank.plans import expected, warehouse_jobs
+from retailbank.sources import tables
 from retailbank.sources.literal import literal_table
 from tests.conftest import assert_same_rows, duckdb_rows, rows_of
 
@@ -180,3 +181,14 @@ def test_category_table_is_a_jvm_literal_with_the_declared_schema(spark):
     assert "ExistingRDD" not in buf.getvalue() and "Python" not in buf.getvalue()
     empty = literal_table(spark, [], schemas.DIM_CATEGORY)
     assert empty.schema == schemas.DIM_CATEGORY and empty.count() == 0
+
+
+def test_transactions_are_not_sorted_to_find_their_customer(spark, small_dir):
+    feed, extracts = tables.transaction_feed(spark, small_dir), tables.customer_extracts(spark, small_dir)
+    customers = extracts.select("customer_id", F.lit(1).alias("customer_key"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = warehouse.resolve_transactions(feed, customers, warehouse.dim_category(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
