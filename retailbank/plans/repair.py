@@ -11,6 +11,7 @@ from retailbank import schemas
 from retailbank.functions import calendar
 from retailbank.operators import warehouse
 from retailbank.operators.ranking import sequential_ids
+from retailbank.session import pin
 from retailbank.sources import warehouse_store as store
 
 _RESULT = "month date, rows_before bigint, rows_missing bigint, rows_surplus bigint, rows_after bigint"
@@ -70,9 +71,11 @@ def repair_fact_months(spark: SparkSession, feed: DataFrame, root: str, repair_i
             "_nth": F.row_number().over(Window.partitionBy(*_SAME, stored).orderBy("transaction_key")),
         }
     )
-    right = counted.where(stored & (F.col("_nth") <= F.col("_wants")))
+    needed = F.when(stored, F.col("_nth") <= F.col("_wants")).otherwise(F.col("_nth") > F.col("_has"))
+    counted = pin(counted.where(needed))  # numbering, dividing and writing the rows each read them again
+    right = counted.where(stored)
     start = facts.agg(F.max("transaction_key")).first()[0] or 0
-    missing = sequential_ids(counted.where(~stored & (F.col("_nth") > F.col("_has"))).select(*_SAME), "transaction_key", start=start + 1)
+    missing = sequential_ids(counted.where(~stored).select(*_SAME), "transaction_key", start=start + 1)
     columns = schemas.FACT_TRANSACTION.fieldNames()
     repaired = store.clustered_fact(right.select(*columns).unionByName(missing.select(*columns)))
     rows = store.write_observed(repaired, root, "fact_transaction", repair_id)["rows"]
