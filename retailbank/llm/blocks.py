@@ -1,9 +1,10 @@
 """Texts as byte arrays: blocks of documents, word bounds and word hashes.
 
 The operators read documents in Arrow batches.  A batch is cut into blocks of
-a few megabytes of text, and each block is handled with array operations over
-its UTF-8 bytes, so memory stays bounded whatever the batch size.  Only a
-single text longer than the limit makes a larger block.
+a quarter of a megabyte of text, and each block is handled with array
+operations over its UTF-8 bytes.  These take some fifty to a hundred bytes for
+each byte of text, and a worker keeps that memory, so blocks are small.  Only
+a single text longer than the limit makes a larger block.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 

@@ -27,6 +27,12 @@ WINDOW = 10
 PHRASE_BYTES = 4 << 20
 
 
+def segment_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a segment's texts, one after another, and each text's number of words."""
+    blocks = [word_hashes(data, offsets, ALNUM) for _, data, offsets in text_blocks([rows])]
+    return np.concatenate([hashes for hashes, _ in blocks]), np.concatenate([np.diff(first) for _, first in blocks])
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """Index segments of ``docs`` (doc_id, text), written to the shared folder.
 
@@ -36,13 +42,13 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def indexed(batches):
         unique = np.random.default_rng()
-        for rows, data, offsets in text_blocks(batches, limit=2 << 20):
-            hashes, first = word_hashes(data, offsets, ALNUM)
+        for rows, _, _ in text_blocks(batches, limit=2 << 20):
+            hashes, n_words = segment_words(rows)
             places = np.argsort(hashes, kind="stable").astype(np.int32)
             terms, starts = np.unique(hashes[places], return_index=True)
             ends = np.append(starts[1:], len(hashes)).astype(np.int32)[: len(terms)]
             yield pa.RecordBatch.from_pydict({
-                "segment": [int(unique.integers(1 << 62))], "doc_ids": [rows["doc_id"].to_pylist()], "n_words": [np.diff(first)],
+                "segment": [int(unique.integers(1 << 62))], "doc_ids": [rows["doc_id"].to_pylist()], "n_words": [n_words],
                 "terms": [terms.tobytes()], "ends": [ends.tobytes()], "places": [places.tobytes()],
             })
 

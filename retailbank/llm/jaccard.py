@@ -80,7 +80,7 @@ def token_counts(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(SLOTS, np.uint32)
         for _, data, offsets in text_blocks(batches):
             tokens = np.concatenate(shingle_sets(data, offsets))
-            counts += np.bincount(_slots(tokens).astype(np.int64), minlength=SLOTS).astype(np.uint32)
+            np.add.at(counts, _slots(tokens).astype(np.int64), np.uint32(1))
         return counts
 
     return summed_counts(docs.select("text"), SLOTS, count).astype(np.uint32)
@@ -137,7 +137,7 @@ def shared_tokens(docs: DataFrame, counts) -> DataFrame:
                     chosen = prefix(tokens, counts.value, 0)
                     places = np.arange(len(chosen)) * 255 // len(chosen)
                     held.append((chosen, np.repeat(np.frombuffer(name, np.uint64), len(chosen)), places.astype(np.uint8)))
-            if sum(len(x[0]) for x in held) > 1_000_000:
+            if sum(len(x[0]) for x in held) > 250_000:
                 yield packed()
         if held:
             yield packed()

@@ -128,7 +128,7 @@ def dedup_lines(docs: DataFrame, batches: int = 4, min_chars: int = MIN_CHARS) -
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", n_lines long, n_dropped long"
 
     def cleaned(found):
-        for batch in found:
+        for batch, _, _ in text_blocks(found):
             texts, lines, gone = [], [], []
             for text, drop in zip(batch["text"], batch["_drop"], strict=True):
                 raw = text.as_py() or ""
