@@ -50,7 +50,8 @@ def load_valid_rows(
     row_rules = {"fk:date_key": ~on_calendar, **_too_long("fact_transaction", feed)}
     if load_id not in store.committed_load_ids(spark, root):
         known = store.read_table(spark, root, "dim_customer").select("customer_id").union(customers.select("customer_id"))
-        known = known.distinct().withColumn("_known", F.lit(True))
+        # Customers are looked up in hash tables, so that no task sorts its share of the feed.
+        known = known.distinct().withColumn("_known", F.lit(True)).hint("shuffle_hash")
         rules = {
             "fk:customer_key": F.col("_known").isNull(),
             "fk:category_key": ~F.coalesce(warehouse.known_category(), F.lit(False)),
