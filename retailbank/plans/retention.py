@@ -55,7 +55,7 @@ def purge_dormant_customers(
         return removed
     removed.write.mode("overwrite").parquet(recorded)
 
-    keys = dormant.select("customer_key")
+    keys = dormant.select("customer_key").hint("shuffle_hash")  # so that no task sorts its share of the facts
     old_facts = facts.where(F.col("txn_month") <= calendar.month_start(F.lit(idle_since)))  # no later month holds any
     customers.join(keys, "customer_key", "left_semi").write.mode("overwrite").parquet(_part(root, "_archive_dim_customer", purge_id))
     archive = _part(root, "_archive_fact_transaction", purge_id)

@@ -81,3 +81,20 @@ def test_a_lost_table_is_an_error_and_not_an_empty_one(spark, warehouse):
     os.rename(f"{warehouse}/dim_customer", f"{warehouse}/moved")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         store.warehouse_tables(spark, warehouse)
+
+
+def test_facts_are_not_sorted_to_find_those_of_removed_customers(spark, warehouse, monkeypatch):
+    plans = []
+
+    def planned(facts):
+        plans.append(facts._jdf.queryExecution().executedPlan().toString())
+        raise RuntimeError("planned")
+
+    monkeypatch.setattr(store, "clustered_fact", planned)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.raises(RuntimeError, match="planned"):
+            retention.purge_dormant_customers(spark, warehouse, dt.date(2025, 12, 15))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
